@@ -26,6 +26,12 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 
+def text_columns(df: DataFrame, columns: Iterable[str]) -> list[str]:
+    """The listed columns that exist and are still text (typed columns are left alone)."""
+    text = set(string_columns(df))
+    return [c for c in columns if c in text]
+
+
 def null_tokens(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Turn whole-cell null-like text into null in every string column."""
     cols = string_columns(df)
@@ -37,28 +43,28 @@ def null_tokens(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFram
 def parse_datetime(df: DataFrame, rules: CleaningRules = DEFAULT_RULES, out: str | None = None) -> DataFrame:
     """Parse the date-time text to a UTC timestamp (into `out`, default in place)."""
     c = rules.datetime_column
-    if c not in df.columns:
-        return df
+    if not text_columns(df, [c]):
+        return df.withColumn(out, F.col(c)) if out and c in df.columns else df
     return df.withColumn(out or c, parse_utc_timestamp(c))
 
 
 def coerce_epoch(df: DataFrame, rules: CleaningRules = DEFAULT_RULES, out: str | None = None) -> DataFrame:
     """Make the epoch-seconds column a double (into `out`, default in place)."""
     c = rules.epoch_column
-    if c not in df.columns:
-        return df
+    if not text_columns(df, [c]):
+        return df.withColumn(out, F.col(c)) if out and c in df.columns else df
     return df.withColumn(out or c, parse_double(c))
 
 
 def coerce_numeric(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Make the counter, duration, port and vlan columns doubles; bad text is null."""
-    cols = present(df, rules.numeric_columns)
+    cols = text_columns(df, rules.numeric_columns)
     return df.withColumns({c: parse_double(c) for c in cols}) if cols else df
 
 
 def coerce_boolean(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Map true/false text (any case, unstripped) to booleans; anything else is null."""
-    cols = present(df, rules.boolean_columns)
+    cols = text_columns(df, rules.boolean_columns)
     return df.withColumns({c: parse_boolean(c) for c in cols}) if cols else df
 
 
@@ -69,7 +75,7 @@ def infer_types(df: DataFrame, columns: Sequence[str] = INFERRED_COLUMNS) -> Dat
     number (or all are null), boolean when every non-null value is true/false.
     Returns (column_name, inferred_type).
     """
-    cols = present(df, columns)
+    cols = text_columns(df, columns)
     if not cols:
         return df.sparkSession.createDataFrame([], "column_name string, inferred_type string")
     aggs = []
@@ -96,8 +102,9 @@ def infer_types(df: DataFrame, columns: Sequence[str] = INFERRED_COLUMNS) -> Dat
 def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast text columns to the given 'double' / 'boolean' / 'string' types."""
     exprs = {}
+    text = set(string_columns(df))
     for c, t in types.items():
-        if c not in df.columns:
+        if c not in text:
             continue
         if t == "double":
             exprs[c] = parse_double(c)
@@ -108,7 +115,7 @@ def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
 
 def inferred_types(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """Run infer_types for a few columns and return the (tiny) result as a dict."""
-    if not present(df, columns):
+    if not text_columns(df, columns):
         return {}
     return {r["column_name"]: r["inferred_type"] for r in infer_types(df, columns).collect()}
 

@@ -28,6 +28,8 @@ def normalize_label(df: DataFrame, rules: CleaningRules = DEFAULT_RULES, out: st
     c = rules.label_column
     if c not in df.columns:
         return df
+    if dict(df.dtypes)[c] == "boolean":
+        return df.withColumn(out or c, F.coalesce(F.col(c), F.lit(False)))
     return df.withColumn(out or c, is_attack_label(c, rules.attack_words))
 
 
