@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from connscrub.plans import jobs
+from connscrub.plans import exports, jobs
 from connscrub.plans.sql import available, reference_sql
 from tests.compare import diff, duck_rows, row_multiset
 from tests.conftest import data_dir
@@ -17,7 +17,8 @@ SCALES = ["sf0.01", "odd"]
 def test_job_matches_reference_sql(spark, name, scale):
     folder = data_dir(scale)
     tables = {t: os.path.join(folder, f"{t}.parquet") for t in ("conn_records", "conn_partial")}
-    result = getattr(jobs, name)(spark, folder)
+    job = getattr(jobs, name, None) or getattr(exports, name)
+    result = job(spark, folder)
     cols, expected = duck_rows(reference_sql(name), tables)
     assert list(result.columns) == list(cols)
     got = result.collect()
