@@ -68,6 +68,27 @@ def coerce_boolean(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     return df.withColumns({c: parse_boolean(c) for c in cols}) if cols else df
 
 
+def inference_aggs(columns: Sequence[str], prefix: str = "_t") -> list:
+    """Aggregates that let `inference_result` type the given text columns."""
+    aggs = []
+    for i, c in enumerate(columns):
+        aggs += [
+            F.count(c).alias(f"{prefix}n{i}"),
+            F.count_if(is_numeric_text(c)).alias(f"{prefix}d{i}"),
+            F.count_if(F.lower(c).isin("true", "false")).alias(f"{prefix}b{i}"),
+        ]
+    return aggs
+
+
+def inference_result(row, columns: Sequence[str], prefix: str = "_t") -> dict[str, str]:
+    """Types from one row of `inference_aggs`: double, then boolean, else string."""
+    out = {}
+    for i, c in enumerate(columns):
+        n, d, b = row[f"{prefix}n{i}"], row[f"{prefix}d{i}"], row[f"{prefix}b{i}"]
+        out[c] = "double" if d == n else "boolean" if b == n else "string"
+    return out
+
+
 def infer_types(df: DataFrame, columns: Sequence[str] = INFERRED_COLUMNS) -> DataFrame:
     """Infer 'double', 'boolean' or 'string' for text columns from all their values.
 
@@ -78,19 +99,12 @@ def infer_types(df: DataFrame, columns: Sequence[str] = INFERRED_COLUMNS) -> Dat
     cols = text_columns(df, columns)
     if not cols:
         return df.sparkSession.createDataFrame([], "column_name string, inferred_type string")
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [
-            F.count(c).alias(f"n{i}"),
-            F.count_if(is_numeric_text(c)).alias(f"d{i}"),
-            F.count_if(F.lower(c).isin("true", "false")).alias(f"b{i}"),
-        ]
-    counts = df.agg(*aggs)
+    counts = df.agg(*inference_aggs(cols, "t"))
     rows = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.when(F.col(f"d{i}") == F.col(f"n{i}"), "double")
-            .when(F.col(f"b{i}") == F.col(f"n{i}"), "boolean")
+            F.when(F.col(f"td{i}") == F.col(f"tn{i}"), "double")
+            .when(F.col(f"tb{i}") == F.col(f"tn{i}"), "boolean")
             .otherwise("string")
             .alias("inferred_type"),
         )

@@ -21,14 +21,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from connscrub.config import DEFAULT_RULES, CleaningRules
-from connscrub.operators.coerce import inferred_types, null_tokens, type_columns
-from connscrub.operators.dedup import FULL_ROW, choose_key, first_positions, key_columns
+from connscrub.operators.coerce import inference_aggs, inference_result, null_tokens, text_columns, type_columns
+from connscrub.operators.dedup import FULL_ROW, first_positions, key_columns
 from connscrub.operators.missing import fill_categorical, fill_numeric, missing_critical
-from connscrub.operators.profile import constant_column_names
 from connscrub.operators.standardize import standardize
 from connscrub.operators.validate import counters_non_negative, ports_in_range
 from connscrub.functions.network import is_valid_ip
@@ -44,17 +43,70 @@ STAGES = (
 )
 
 
-def prepare(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def plan_choices(tok: DataFrame, rules: CleaningRules = DEFAULT_RULES,
+                 key: str | None = None) -> tuple[dict[str, str], str]:
+    """The data-dependent choices of a run, from one aggregate over a few columns.
+
+    Returns the inferred types of the retyped columns and the dedup key (uid
+    when no row with its critical fields has a null uid, else the fallback).
+    """
+    critical = missing_critical(tok, rules)
+    retyped = text_columns(tok, rules.retyped_columns)
+    aggs = inference_aggs(retyped)
+    primary = rules.key_preference[0]
+    count_keys = key is None and primary in tok.columns
+    if count_keys:
+        aggs.append(F.count_if(F.col(primary).isNull() & ~critical).alias("_null_keys"))
+    row = tok.agg(*aggs).first() if aggs else None
+    retypes = inference_result(row, retyped) if retyped else {}
+    if key is None:
+        key = pick_key(tok.columns, row["_null_keys"] if count_keys else None, rules)
+    return retypes, key
+
+
+def typed_and_filled(tok: DataFrame, retypes: dict[str, str], rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Typing and fills of a tokenised frame, with `_critical` flagged before the fills."""
+    df = type_columns(tok, rules, retypes).withColumn("_critical", missing_critical(tok, rules))
+    return fill_categorical(fill_numeric(df, rules), rules)
+
+
+def prepare(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES,
+            key: str | None = None) -> tuple[DataFrame, str]:
     """Null tokens, typing (with inferred types for the retyped columns) and fills.
 
     Adds `_critical`, true where a critical field is missing; such rows stay in
     the frame so they can be reported, but never compete in deduplication.
     """
-    df = null_tokens(raw, rules)
-    retypes = inferred_types(df, rules.retyped_columns)
-    df = type_columns(df, rules, retypes)
-    df = df.withColumn("_critical", missing_critical(df, rules))
-    return fill_categorical(fill_numeric(df, rules), rules)
+    tok = null_tokens(raw, rules)
+    retypes, key = plan_choices(tok, rules, key)
+    return typed_and_filled(tok, retypes, rules), key
+
+
+def pick_key(columns, null_primary: int | None, rules: CleaningRules = DEFAULT_RULES) -> str:
+    """The first preferred key without nulls (counted over non-critical rows), else a fallback."""
+    primary, *fallbacks = rules.key_preference
+    if primary in columns and null_primary == 0:
+        return primary
+    for k in fallbacks:
+        if k in columns:
+            return k
+    return FULL_ROW
+
+
+def dedup_winners(tok: DataFrame, key: str, retypes: dict[str, str],
+                  rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """(file, line) of the first row of every key value among rows with their critical fields.
+
+    A uid or flow-hash key needs only the key, the critical columns and the
+    position, so only those few columns are read and shuffled here. The
+    whole-row key compares typed and filled values, so it types first.
+    """
+    order = list(rules.order_columns)
+    if key == FULL_ROW:
+        typed = typed_and_filled(tok, retypes, rules).filter(~F.col("_critical")).drop("_critical")
+        return first_positions(typed, key_columns(typed, key, rules), order)
+    light = tok.select(*order, key, *rules.critical_columns).filter(~missing_critical(tok, rules))
+    return first_positions(light, [key], order)
 
 
 def label_outcomes(
@@ -67,14 +119,20 @@ def label_outcomes(
     Returns the labelled frame and the dedup key used ('uid', 'community_id'
     or 'full_row'). The key is chosen once, over the rows that keep their
     critical fields, unless the caller pins it.
+
+    The full rows cross the one shuffle as scanned text, joined on (file, line)
+    to the winners; typing, validation and folding then run in the shuffle's
+    partitions, whose number and size Spark sets, not the input's file layout.
     """
     order = list(rules.order_columns)
-    df = prepare(raw, rules)
-    candidates = df.filter(~F.col("_critical"))
-    key = key or choose_key(candidates, rules)
-    keys = key_columns(candidates, key, rules)
-    winners = first_positions(candidates, keys, order).withColumn("_first", F.lit(True))
-    joined = df.join(winners, on=order, how="left")
+    tok = null_tokens(raw, rules)
+    retypes, key = plan_choices(tok, rules, key)
+    winners = dedup_winners(tok, key, retypes, rules).withColumn("_first", F.lit(True))
+    # Hash the full rows on (file, line) once: the join (broadcast or not) and the
+    # copy-numbering window both keep that partitioning, so no other full-row
+    # exchange follows, and the typing runs in the shuffle's partitions.
+    spread = raw.repartition(*order)
+    joined = typed_and_filled(null_tokens(spread.join(winners, on=order, how="left"), rules), retypes, rules)
     # Exact copies share (file, line); only one of them may be the first row.
     tie = "received_at" if "received_at" in joined.columns else order[-1]
     copy_no = F.row_number().over(Window.partitionBy(*order).orderBy(tie))
@@ -97,8 +155,26 @@ def label_outcomes(
     )
     labelled = standardize(labelled, rules)
     # Restore the input's column order (the join moved the order columns first).
-    cols = [c for c in raw.columns] + ["key_value", "outcome"]
-    return labelled.select(*cols), key
+    return labelled.select(*raw.columns, "key_value", "outcome"), key
+
+
+def kept_profile(columns: list[str]) -> list:
+    """Aggregates over kept rows that decide which columns are constant (see constant_columns)."""
+    kept = F.col("outcome") == "kept"
+    aggs = [F.count_if(kept).alias("_n")]
+    for i, c in enumerate(columns):
+        v = F.when(kept, F.col(c))
+        aggs += [F.count(v).alias(f"_k{i}"), F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}")]
+    return aggs
+
+
+def constant_from_profile(metrics: dict, columns: list[str]) -> list[str]:
+    """Columns all null, or with no null and one value, among the kept rows."""
+    n = metrics["_n"]
+    return [
+        c for i, c in enumerate(columns)
+        if metrics[f"_k{i}"] == 0 or (metrics[f"_k{i}"] == n and metrics[f"_lo{i}"] == metrics[f"_hi{i}"])
+    ]
 
 
 @dataclass
@@ -135,12 +211,17 @@ def run_cleaning(
     spark = raw.sparkSession
     path = path or new_run_dir(spark, "clean")
     labelled, key = label_outcomes(raw, rules, key)
-    labelled.write.mode("overwrite").partitionBy("outcome").parquet(f"{path}/rows")
+    profiled = [c for c in labelled.columns if c != "outcome" and (keep_key_value or c != "key_value")]
+    # The constant-column profile of the kept rows is gathered while the rows
+    # are written, so deciding what to drop costs no second pass.
+    observation = Observation("kept_profile")
+    (labelled.observe(observation, *kept_profile(profiled))
+     .write.mode("overwrite").partitionBy("outcome").parquet(f"{path}/rows"))
+    dropped = constant_from_profile(observation.get, profiled)
     rows = spark.read.parquet(f"{path}/rows")
     kept = rows.filter(F.col("outcome") == "kept").drop("outcome")
     if not keep_key_value:
         kept = kept.drop("key_value")
-    dropped = constant_column_names(kept)
     clean = kept.drop(*dropped)
     return CleaningRun(
         rows=rows,

@@ -54,12 +54,12 @@ def clean_folder(lines: DataFrame, listing: DataFrame, path: str) -> LandingRun:
     Writes `path/manifest` (Parquet), `path/rows` (every row with its outcome)
     and `path/cleaned` (CSV parts with a header).
     """
-    manifest = landing.load_manifest(lines, listing)
-    manifest.write.mode("overwrite").parquet(f"{path}/manifest")
-    run = run_cleaning(landing.scan(lines, listing), path=path)
-    write_csv(run.clean, f"{path}/cleaned")
     spark = lines.sparkSession
-    return LandingRun(spark.read.parquet(f"{path}/manifest"), run, f"{path}/cleaned")
+    landing.load_manifest(lines, listing).write.mode("overwrite").parquet(f"{path}/manifest")
+    manifest = spark.read.parquet(f"{path}/manifest")
+    run = run_cleaning(landing.scan(lines, listing, manifest=manifest), path=path)
+    write_csv(run.clean, f"{path}/cleaned")
+    return LandingRun(manifest, run, f"{path}/cleaned")
 
 
 def landing_run(spark: SparkSession, tables_dir: str) -> LandingRun:

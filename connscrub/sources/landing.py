@@ -105,9 +105,13 @@ def bad_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
     return m.filter(status == "error").select("file_name", "reason")
 
 
-def loaded_headers(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """(file_name, header) of every loaded file; header without BOM or CR."""
-    loaded = load_manifest(lines, listing).filter(F.col("status") == "loaded").select("file_name")
+def loaded_headers(lines: DataFrame, listing: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
+    """(file_name, header) of every loaded file; header without BOM or CR.
+
+    Pass an already computed (or written) manifest to avoid recomputing it.
+    """
+    manifest = manifest if manifest is not None else load_manifest(lines, listing)
+    loaded = manifest.filter(F.col("status") == "loaded").select("file_name")
     heads = prepared_lines(lines.filter(F.col("line_no") == 1)).select("file_name", F.col("line").alias("header"))
     return heads.join(loaded, "file_name")
 
@@ -128,7 +132,7 @@ def schema_drift(lines: DataFrame, listing: DataFrame, columns: Sequence[str] =
 
 
 def scan(lines: DataFrame, listing: DataFrame, columns: Sequence[str] = LOGGED_COLUMNS,
-         null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+         null_tokens: Sequence[str] = NULL_TOKENS, manifest: DataFrame | None = None) -> DataFrame:
     """Data lines of every loaded file as (file_name, line_no, *columns), all text.
 
     Fields are split by `from_csv` (commas outside quotes, doubled quotes undone)
@@ -136,8 +140,9 @@ def scan(lines: DataFrame, listing: DataFrame, columns: Sequence[str] = LOGGED_C
     position in the file's own header; columns a file lacks, and fields a short
     line lacks, are null, as are empty fields and null tokens.
     """
-    headers = loaded_headers(lines, listing).withColumn("names", F.split("header", ","))
-    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
+    manifest = manifest if manifest is not None else load_manifest(lines, listing)
+    width = manifest.filter(F.col("status") == "loaded").agg(F.max("n_columns")).first()[0] or 1
+    headers = loaded_headers(lines, listing, manifest).withColumn("names", F.split("header", ","))
     info = headers.select(
         "file_name", *[F.array_position("names", c).cast("int").alias(f"_p_{i}") for i, c in enumerate(columns)]
     )

@@ -116,3 +116,9 @@ def test_cleaning_plan_shuffles_full_rows_once(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("Exchange hashpartitioning(file_name") <= 2
+
+
+def test_observed_constant_columns_match_a_scan(run):
+    from connscrub.operators.profile import constant_column_names
+    _, r = run
+    assert r.dropped_columns == constant_column_names(r.kept)
