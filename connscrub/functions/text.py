@@ -23,7 +23,25 @@ def strip_ws(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
+def sql_string(s: str) -> str:
+    """A Spark SQL string literal for `s`."""
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A quoted Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def null_if_token(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:
-    """Null when the whole cell equals one of the tokens (case-sensitive, unstripped)."""
-    col = _col(c)
-    return F.when(~col.isin(list(tokens)), col)
+    """Null when the whole cell equals one of the tokens (case-sensitive, unstripped).
+
+    For a column name the rule is one SQL expression, built in the JVM in one
+    call; wide tables apply it to every column, and a literal per token per
+    column would cost one round trip each.
+    """
+    listed = ", ".join(sql_string(t) for t in tokens)
+    if isinstance(c, str):
+        name = sql_name(c)
+        return F.expr(f"CASE WHEN {name} IN ({listed}) THEN NULL ELSE {name} END")
+    return F.when(~c.isin(list(tokens)), c)

@@ -18,3 +18,9 @@ def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
     """
     small = lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     return big.join(F.broadcast(lookup) if small else lookup, on, how)
+
+
+def join_counted_lookup(big: DataFrame, lookup: DataFrame, lookup_rows: int, on, how: str = "inner",
+                        max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """As join_lookup, for a caller that already counted the lookup side."""
+    return big.join(F.broadcast(lookup) if lookup_rows <= max_broadcast_rows else lookup, on, how)

@@ -54,30 +54,63 @@ def null_total(df: DataFrame) -> DataFrame:
     return df.agg(total.alias("null_cells"))
 
 
+def comparable(c: str, data_type: str) -> list[Column]:
+    """Fixed-width stand-ins for a column's value, for min/max equality tests.
+
+    Text is compared through two independent 64- and 32-bit hashes, so min/max
+    stay in a code-generated hash aggregate instead of a sort-based one over
+    long strings; two different texts would both have to collide in 96 bits to
+    look equal. Other types are compared as they are.
+    """
+    x = F.col(c)
+    if data_type in ("string", "binary"):
+        present_x = x.isNotNull()
+        return [F.when(present_x, F.xxhash64(x)), F.when(present_x, F.hash(x))]
+    return [x]
+
+
+def constant_aggs(df: DataFrame, columns: Sequence[str], kept: Column | None = None) -> list[Column]:
+    """Aggregates deciding, per column, whether it holds at most one distinct value.
+
+    With `kept`, only rows where it is true are profiled.
+    """
+    types = dict(df.dtypes)
+    pick = (lambda e: e) if kept is None else (lambda e: F.when(kept, e))
+    aggs = [F.count_if(F.lit(True) if kept is None else kept).alias("_n")]
+    for i, c in enumerate(columns):
+        aggs.append(F.count(pick(F.col(c))).alias(f"_k{i}"))
+        for j, v in enumerate(comparable(c, types[c])):
+            aggs += [F.min(pick(v)).alias(f"_lo{i}_{j}"), F.max(pick(v)).alias(f"_hi{i}_{j}")]
+    return aggs
+
+
+def constant_from_metrics(metrics, df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Columns all null, or with no null and one value, from a row of constant_aggs."""
+    types = dict(df.dtypes)
+    n = metrics["_n"]
+    out = []
+    for i, c in enumerate(columns):
+        k = metrics[f"_k{i}"]
+        parts = range(len(comparable(c, types[c])))
+        if k == 0 or (k == n and all(metrics[f"_lo{i}_{j}"] == metrics[f"_hi{i}_{j}"] for j in parts)):
+            out.append(c)
+    return out
+
+
 def constant_columns(df: DataFrame) -> DataFrame:
     """Columns with at most one distinct value, null counting as a value.
 
     Uses count/min/max rather than count_distinct: several distinct counts in one
     aggregate would multiply the rows through an Expand.
     """
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(cols):
-        aggs += [F.count(c).alias(f"k{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
-    agg = df.agg(*aggs)
-    structs = []
-    for i, c in enumerate(cols):
-        const = (F.col(f"k{i}") == 0) | (
-            (F.col(f"k{i}") == F.col("_n")) & F.coalesce(F.col(f"lo{i}") == F.col(f"hi{i}"), F.lit(False))
-        )
-        structs.append(F.struct(F.lit(c).alias("column_name"), const.alias("_const")))
-    return _unpivot(agg, structs).filter("_const").select("column_name")
+    names = constant_column_names(df)
+    return df.sparkSession.createDataFrame([(c,) for c in names], "column_name string")
 
 
 def constant_column_names(df: DataFrame) -> list[str]:
-    """constant_columns, collected (at most one name per column)."""
-    names = {r["column_name"] for r in constant_columns(df).collect()}
-    return [c for c in df.columns if c in names]
+    """Names of the constant columns, from one aggregate pass."""
+    cols = df.columns
+    return constant_from_metrics(df.agg(*constant_aggs(df, cols)).first(), df, cols)
 
 
 def column_match_rate(df: DataFrame, twins: Sequence[str] = TWIN_COLUMNS,

@@ -28,6 +28,7 @@ from connscrub.config import DEFAULT_RULES, CleaningRules
 from connscrub.operators.coerce import inference_aggs, inference_result, null_tokens, text_columns, type_columns
 from connscrub.operators.dedup import FULL_ROW, first_positions, key_columns
 from connscrub.operators.missing import fill_categorical, fill_numeric, missing_critical
+from connscrub.operators.profile import constant_aggs, constant_from_metrics
 from connscrub.operators.standardize import standardize
 from connscrub.operators.validate import counters_non_negative, ports_in_range
 from connscrub.functions.network import is_valid_ip
@@ -158,25 +159,6 @@ def label_outcomes(
     return labelled.select(*raw.columns, "key_value", "outcome"), key
 
 
-def kept_profile(columns: list[str]) -> list:
-    """Aggregates over kept rows that decide which columns are constant (see constant_columns)."""
-    kept = F.col("outcome") == "kept"
-    aggs = [F.count_if(kept).alias("_n")]
-    for i, c in enumerate(columns):
-        v = F.when(kept, F.col(c))
-        aggs += [F.count(v).alias(f"_k{i}"), F.min(v).alias(f"_lo{i}"), F.max(v).alias(f"_hi{i}")]
-    return aggs
-
-
-def constant_from_profile(metrics: dict, columns: list[str]) -> list[str]:
-    """Columns all null, or with no null and one value, among the kept rows."""
-    n = metrics["_n"]
-    return [
-        c for i, c in enumerate(columns)
-        if metrics[f"_k{i}"] == 0 or (metrics[f"_k{i}"] == n and metrics[f"_lo{i}"] == metrics[f"_hi{i}"])
-    ]
-
-
 @dataclass
 class CleaningRun:
     """The materialised result of one cleaning run and its reports' inputs."""
@@ -215,9 +197,10 @@ def run_cleaning(
     # The constant-column profile of the kept rows is gathered while the rows
     # are written, so deciding what to drop costs no second pass.
     observation = Observation("kept_profile")
-    (labelled.observe(observation, *kept_profile(profiled))
+    kept_flag = F.col("outcome") == "kept"
+    (labelled.observe(observation, *constant_aggs(labelled, profiled, kept_flag))
      .write.mode("overwrite").partitionBy("outcome").parquet(f"{path}/rows"))
-    dropped = constant_from_profile(observation.get, profiled)
+    dropped = constant_from_metrics(observation.get, labelled, profiled)
     rows = spark.read.parquet(f"{path}/rows")
     kept = rows.filter(F.col("outcome") == "kept").drop("outcome")
     if not keep_key_value:

@@ -18,7 +18,7 @@ from connscrub.functions.network import is_valid_ip
 from connscrub.functions.text import strip_ws
 from connscrub.operators import coerce, dedup, missing, profile, standardize, validate
 from connscrub.plans.cleaning import CleaningRun, file_quality as _file_quality, run_cleaning
-from connscrub.sources.tables import CONN_PARTIAL, CONN_RECORDS, read_table
+from connscrub.sources.tables import CONN_RECORDS, read_table, spread
 
 ROW_ID = ["file_name", "line_no"]
 
@@ -28,8 +28,8 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenised(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """conn_records with null-like text turned into nulls."""
-    return coerce.null_tokens(records(spark, tables_dir))
+    """conn_records, spread over the cluster's cores, with null-like text turned into nulls."""
+    return coerce.null_tokens(spread(records(spark, tables_dir)))
 
 
 def cleaning_run(spark: SparkSession, tables_dir: str) -> CleaningRun:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from connscrub.plans.cleaning import CleaningRun, run_cleaning
-from connscrub.session import new_run_dir
+from connscrub.session import materialise, new_run_dir
 from connscrub.sources import landing
 from connscrub.sources.csv_sink import write_csv
 from connscrub.sources.tables import CSV_LINES, LOG_FILES, read_table
@@ -51,13 +51,15 @@ class LandingRun:
 def clean_folder(lines: DataFrame, listing: DataFrame, path: str) -> LandingRun:
     """Load a landing folder, clean it, and write the manifest and the cleaned CSV folder.
 
-    Writes `path/manifest` (Parquet), `path/rows` (every row with its outcome)
-    and `path/cleaned` (CSV parts with a header).
+    Writes `path/manifest` (Parquet), `path/raw` (the parsed rows, all text),
+    `path/rows` (every row with its outcome) and `path/cleaned` (CSV parts
+    with a header).
     """
     spark = lines.sparkSession
     landing.load_manifest(lines, listing).write.mode("overwrite").parquet(f"{path}/manifest")
     manifest = spark.read.parquet(f"{path}/manifest")
-    run = run_cleaning(landing.scan(lines, listing, manifest=manifest), path=path)
+    raw = materialise(landing.scan(lines, listing, manifest=manifest), f"{path}/raw")
+    run = run_cleaning(raw, path=path)
     write_csv(run.clean, f"{path}/cleaned")
     return LandingRun(manifest, run, f"{path}/cleaned")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,3 +30,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/connscrub/{job}/{uuid.uuid4().hex}"
+
+
+def materialise(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as Parquet at `path` and read it back.
+
+    Used where a derived frame feeds several scans of a later plan: the write
+    runs the derivation once, cuts the lineage (a lost executor re-reads files
+    instead of recomputing), and keeps the optimizer from inlining an
+    expensive expression such as a CSV parse into every consumer.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

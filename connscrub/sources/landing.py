@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from connscrub.config import LOGGED_COLUMNS, NULL_TOKENS
 from connscrub.functions.text import null_if_token
-from connscrub.operators.joins import join_lookup
+from connscrub.operators.joins import join_counted_lookup
 
 # A quoted field: a quote, then non-quotes or doubled quotes, then a quote.
 QUOTED_FIELD = r'"(?:[^"]|"")*"'
@@ -141,22 +141,22 @@ def scan(lines: DataFrame, listing: DataFrame, columns: Sequence[str] = LOGGED_C
     line lacks, are null, as are empty fields and null tokens.
     """
     manifest = manifest if manifest is not None else load_manifest(lines, listing)
-    width = manifest.filter(F.col("status") == "loaded").agg(F.max("n_columns")).first()[0] or 1
     headers = loaded_headers(lines, listing, manifest).withColumn("names", F.split("header", ","))
+    # One small job sizes both the positional schema and the lookup join.
+    n_files, width = headers.agg(F.count(F.lit(1)), F.max(F.size("names"))).first()
+    width = width or 1
     info = headers.select(
         "file_name", *[F.array_position("names", c).cast("int").alias(f"_p_{i}") for i, c in enumerate(columns)]
     )
     data = prepared_lines(lines.filter(F.col("line_no") > 1)).filter(F.col("line") != "")
-    data = join_lookup(data, info, "file_name")
+    data = join_counted_lookup(data, info, n_files, "file_name")
     schema = ", ".join(f"_c{i} STRING" for i in range(width))
     parsed = F.from_csv(F.col("line"), schema, {"escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "4096"})
     fields = F.array(*[parsed[f"_c{i}"] for i in range(width)])
     data = data.withColumn("_f", fields)
-    out = [
-        null_if_token(
-            F.when(F.col(f"_p_{i}") > 0, F.element_at("_f", F.greatest(F.col(f"_p_{i}"), F.lit(1)))),
-            null_tokens,
-        ).alias(c)
+    positional = [
+        F.when(F.col(f"_p_{i}") > 0, F.element_at("_f", F.greatest(F.col(f"_p_{i}"), F.lit(1)))).alias(c)
         for i, c in enumerate(columns)
     ]
-    return data.select("file_name", "line_no", *out)
+    named = data.select("file_name", "line_no", *positional)
+    return named.select("file_name", "line_no", *[null_if_token(c, null_tokens).alias(c) for c in columns])

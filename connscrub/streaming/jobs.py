@@ -18,7 +18,7 @@ from connscrub.config import DEFAULT_RULES, CleaningRules
 from connscrub.functions.network import is_valid_ip
 from connscrub.operators import coerce, missing, standardize, validate
 from connscrub.plans.cleaning import run_cleaning
-from connscrub.session import new_run_dir
+from connscrub.session import materialise, new_run_dir
 from connscrub.sources import landing
 from connscrub.sources.tables import CONN_RECORDS
 from connscrub.streaming.sources import stream_folder_lines, stream_parquet
@@ -264,8 +264,9 @@ def clean_new_files(spark: SparkSession, folder: str, paths: StreamPaths) -> Dat
     def batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
         listing = df.groupBy("file_name").agg(F.max("file_size").alias("size_bytes"))
-        raw = landing.scan(df.select("file_name", "line_no", "line"), listing)
-        run = run_cleaning(raw, path=paths.table(f"batches/{batch_id}"), keep_key_value=True)
+        batch_dir = paths.table(f"batches/{batch_id}")
+        raw = materialise(landing.scan(df.select("file_name", "line_no", "line"), listing), f"{batch_dir}/raw")
+        run = run_cleaning(raw, path=batch_dir, keep_key_value=True)
         kept = run.kept
         prior = earlier_batches(spark, out, batch_id)
         if prior is not None:
