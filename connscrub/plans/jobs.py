@@ -160,12 +160,16 @@ def ip_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_missing_critical(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = missing.drop_missing_critical(tokenised(spark, tables_dir))
+    # Raw nulls can only stay null after tokens, so this pre-filter is exact and
+    # reaches the Parquet scan.
+    raw = records(spark, tables_dir).na.drop(subset=list(DEFAULT_RULES.critical_columns))
+    df = missing.drop_missing_critical(coerce.null_tokens(spread(raw)))
     return df.select(*ROW_ID, "src_ip_zeek", "dest_ip_zeek", "proto")
 
 
 def filter_valid_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = validate.filter_valid_ips(tokenised(spark, tables_dir))
+    raw = records(spark, tables_dir).na.drop(subset=list(DEFAULT_RULES.ip_columns))
+    df = validate.filter_valid_ips(coerce.null_tokens(spread(raw)))
     return df.select(*ROW_ID, "src_ip_zeek", "dest_ip_zeek")
 
 
