@@ -9,18 +9,12 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
-def join_lookup(big: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join `big` with `lookup`, broadcasting the lookup only when its row count is small.
-
-    The count is one cheap job over the lookup side; a lookup that grows with
-    the data (one row per file of a huge folder) falls back to a shuffle join.
-    """
-    small = lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    return big.join(F.broadcast(lookup) if small else lookup, on, how)
-
-
 def join_counted_lookup(big: DataFrame, lookup: DataFrame, lookup_rows: int, on, how: str = "inner",
                         max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """As join_lookup, for a caller that already counted the lookup side."""
+    """Join `big` with `lookup`, broadcasting the lookup only when its counted rows are few.
+
+    The caller counts the lookup side (often in a job it runs anyway); a lookup
+    that grows with the data, such as one row per file of a huge folder, falls
+    back to a shuffle join.
+    """
     return big.join(F.broadcast(lookup) if lookup_rows <= max_broadcast_rows else lookup, on, how)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from connscrub.config import DEFAULT_RULES, LOGGED_COLUMNS, NUMERIC_COLUMNS
 from connscrub.functions.labels import is_attack_label
-from connscrub.functions.network import is_valid_ip
 from connscrub.functions.text import strip_ws
 from connscrub.operators import coerce, dedup, missing, profile, standardize, validate
 from connscrub.plans.cleaning import CleaningRun, file_quality as _file_quality, run_cleaning

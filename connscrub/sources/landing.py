@@ -27,7 +27,6 @@ from connscrub.operators.joins import join_counted_lookup
 
 # A quoted field: a quote, then non-quotes or doubled quotes, then a quote.
 QUOTED_FIELD = r'"(?:[^"]|"")*"'
-STATUS_ORDER = ("nested", "not_csv", "hidden", "empty", "error", "loaded")
 
 
 def clean_line(line: Column, line_no: Column) -> Column:
