@@ -23,6 +23,7 @@ def union_exports(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """conn_records and conn_partial stacked, aligned by column name."""
     return union_exports(read_table(spark, tables_dir, CONN_RECORDS), read_table(spark, tables_dir, CONN_PARTIAL))
 
 
@@ -40,6 +41,7 @@ def dedup_adaptive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_exports_run(spark: SparkSession, tables_dir: str) -> CleaningRun:
+    """Clean both exports together into a fresh run folder."""
     return run_cleaning(union_by_name(spark, tables_dir), keep_key_value=True)
 
 

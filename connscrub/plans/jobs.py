@@ -23,6 +23,7 @@ ROW_ID = ["file_name", "line_no"]
 
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw connection table, as stored."""
     return read_table(spark, tables_dir, CONN_RECORDS)
 
 
@@ -49,10 +50,12 @@ def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_drop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows removed by each of the four stages: critical, duplicate, ip, outlier."""
     return cleaning_run(spark, tables_dir).stage_drop_counts()
 
 
 def retention_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Input and cleaned shape, rows removed and percent of rows kept."""
     return cleaning_run(spark, tables_dir).retention_summary()
 
 
@@ -63,6 +66,7 @@ def top_tactics_after_cleaning(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source file: rows in, rows kept, rows rejected for an address, percent kept."""
     return _file_quality(cleaning_run(spark, tables_dir).rows)
 
 
@@ -76,6 +80,7 @@ def daily_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def protocol_service_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows per folded (protocol, service) pair."""
     kept = cleaning_run(spark, tables_dir).kept
     return kept.groupBy("proto", "service").agg(F.count(F.lit(1)).alias("n"))
 
@@ -104,61 +109,73 @@ def label_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- single rules, each on conn_records ------------------------------------------
 
 def null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row with whole-cell null-like text turned into null."""
     return tokenised(spark, tables_dir)
 
 
 def parse_datetime_utc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The datetime text of each row and its UTC instant (dt)."""
     df = coerce.parse_datetime(tokenised(spark, tables_dir), out="dt")
     return df.select("file_name", "line_no", "datetime", "dt")
 
 
 def coerce_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ts text of each row and its numeric value (ts_num)."""
     df = coerce.coerce_epoch(tokenised(spark, tables_dir), out="ts_num")
     return df.select("file_name", "line_no", "ts", "ts_num")
 
 
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eleven counter, duration, port and vlan columns as doubles."""
     df = coerce.coerce_numeric(tokenised(spark, tables_dir))
     return df.select(*ROW_ID, *NUMERIC_COLUMNS)
 
 
 def coerce_boolean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """local_orig and local_resp as booleans (true/false in any case, else null)."""
     df = coerce.coerce_boolean(tokenised(spark, tables_dir))
     return df.select(*ROW_ID, "local_orig", "local_resp")
 
 
 def fill_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine traffic measures as doubles with missing values as 0."""
     df = missing.fill_numeric(coerce.coerce_numeric(tokenised(spark, tables_dir)))
     return df.select(*ROW_ID, *DEFAULT_RULES.zero_fill_columns)
 
 
 def fill_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven categorical and label columns with missing text filled."""
     df = missing.fill_categorical(tokenised(spark, tables_dir))
     return df.select(*ROW_ID, "service", "conn_state", "label_tactic", "label_technique",
                      "label_cve", "mitre_attack_tactics", "history")
 
 
 def standardize_lower(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Protocol and service lower-cased and stripped."""
     df = standardize.standardize_lower(missing.fill_categorical(tokenised(spark, tables_dir)))
     return df.select(*ROW_ID, "proto", "service")
 
 
 def standardize_upper(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connection state upper-cased and stripped (missing ones as UNKNOWN)."""
     df = standardize.standardize_upper(missing.fill_categorical(tokenised(spark, tables_dir)))
     return df.select(*ROW_ID, "conn_state")
 
 
 def normalize_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw label text of each row and its attack flag."""
     df = standardize.normalize_label(tokenised(spark, tables_dir), out="is_attack")
     return df.select(*ROW_ID, "label_binary", "is_attack")
 
 
 def ip_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both address texts of each row with their shape-test flags."""
     df = validate.with_ip_flags(tokenised(spark, tables_dir))
     return df.select(*ROW_ID, "src_ip_zeek", "dest_ip_zeek", "src_valid", "dest_valid")
 
 
 def drop_missing_critical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that have a source address, a destination address and a protocol."""
     # Raw nulls can only stay null after tokens, so this pre-filter is exact and
     # reaches the Parquet scan.
     raw = records(spark, tables_dir).na.drop(subset=list(DEFAULT_RULES.critical_columns))
@@ -167,12 +184,14 @@ def drop_missing_critical(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_valid_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose source and destination both look like addresses."""
     raw = records(spark, tables_dir).na.drop(subset=list(DEFAULT_RULES.ip_columns))
     df = validate.filter_valid_ips(coerce.null_tokens(spread(raw)))
     return df.select(*ROW_ID, "src_ip_zeek", "dest_ip_zeek")
 
 
 def invalid_ip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows rejected for an address, with the failing side (source first) and its text."""
     df = validate.invalid_ip_rows(tokenised(spark, tables_dir))
     return df.select(*ROW_ID, "side", "value")
 
@@ -184,24 +203,29 @@ def top_invalid_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_port_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose two ports are present and within 0..65535."""
     df = validate.filter_port_range(coerce.coerce_numeric(tokenised(spark, tables_dir)))
     return df.select(*ROW_ID, "src_port_zeek", "dest_port_zeek")
 
 
 def filter_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose five byte and packet counters are all non-negative (after filling)."""
     df = missing.fill_numeric(coerce.coerce_numeric(tokenised(spark, tables_dir)))
     return validate.filter_non_negative(df).select(*ROW_ID)
 
 
 def dedup_by_uid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first row (by file, then line) of every uid."""
     return dedup.dedup_by_uid(records(spark, tables_dir)).select("uid", *ROW_ID)
 
 
 def dedup_by_community_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first row of every flow hash; rows without one form a single group."""
     return dedup.dedup_by_community_id(tokenised(spark, tables_dir)).select("community_id", *ROW_ID)
 
 
 def dedup_full_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first row of every set of rows equal in all 32 logged fields."""
     df = tokenised(spark, tables_dir)
     return dedup.keep_first(df, list(LOGGED_COLUMNS), ROW_ID).select(*ROW_ID)
 
@@ -215,10 +239,12 @@ def typed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column counts of the raw table."""
     return profile.table_shape(records(spark, tables_dir))
 
 
 def schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each column's name, position and type once the typing rules are applied."""
     df = tokenised(spark, tables_dir)
     retypes = coerce.inferred_types(df, DEFAULT_RULES.retyped_columns)
     typed = standardize.normalize_label(coerce.type_columns(df, retypes=retypes))
@@ -226,10 +252,12 @@ def schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null count per column, for the columns that have nulls."""
     return profile.null_profile(tokenised(spark, tables_dir))
 
 
 def null_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null cells over all rows and columns."""
     return profile.null_total(tokenised(spark, tables_dir))
 
 
@@ -241,6 +269,7 @@ def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def value_counts_with_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequencies of the raw label text, null included."""
     return profile.value_counts(tokenised(spark, tables_dir), "label_binary", dropna=False)
 
 
@@ -254,42 +283,51 @@ def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unknown_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label texts in neither vocabulary, with their row counts."""
     return profile.unknown_labels(tokenised(spark, tables_dir))
 
 
 def constant_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the typed and filled table with at most one distinct value."""
     df = coerce.type_columns(tokenised(spark, tables_dir))
     df = standardize.normalize_label(missing.fill_categorical(missing.fill_numeric(df)))
     return profile.constant_columns(df)
 
 
 def column_match_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of rows where each second-collector column equals its primary twin."""
     return profile.column_match_rate(tokenised(spark, tables_dir))
 
 
 def twin_mismatch_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and endpoint pairs where the second-collector value differs from its twin."""
     return profile.twin_mismatch_rows(tokenised(spark, tables_dir))
 
 
 def attack_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percent of rows labelled as attacks (a missing label is benign)."""
     return profile.attack_ratio(standardize.normalize_label(tokenised(spark, tables_dir)))
 
 
 def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """count, mean, sample std, min, exact quartiles and max of ts and the numeric columns."""
     df = missing.fill_numeric(coerce.coerce_numeric(coerce.coerce_epoch(tokenised(spark, tables_dir))))
     return profile.numeric_summary(df, ["ts", *NUMERIC_COLUMNS])
 
 
 def approx_numeric_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact counts and approximate quartiles, for inputs too large for exact ones."""
     df = missing.fill_numeric(coerce.coerce_numeric(coerce.coerce_epoch(tokenised(spark, tables_dir))))
     return profile.approx_quartiles(df, ["ts", *NUMERIC_COLUMNS])
 
 
 def time_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest and latest parsed instant and the whole days between them."""
     return profile.time_coverage(coerce.parse_datetime(tokenised(spark, tables_dir)))
 
 
 def top_tactics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten commonest tactic texts (missing ones as none), ties to the lower text."""
     df = missing.fill_categorical(tokenised(spark, tables_dir))
     return profile.top_counts(df, "label_tactic", 10).select("label_tactic", "n", "rank")
 
@@ -301,6 +339,7 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type inferred for each text column no rule types."""
     return coerce.infer_types(tokenised(spark, tables_dir))
 
 

@@ -18,26 +18,32 @@ from connscrub.sources.tables import CSV_LINES, LOG_FILES, read_table
 
 
 def folder_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The lines and listing tables of the landing folder."""
     return read_table(spark, tables_dir, CSV_LINES), read_table(spark, tables_dir, LOG_FILES)
 
 
 def csv_dir_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every data line of every loadable file, as text under the named columns."""
     return landing.scan(*folder_tables(spark, tables_dir))
 
 
 def csv_skip_bad_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loadable-looking CSV files that fail to parse, with the reason."""
     return landing.bad_files(*folder_tables(spark, tables_dir))
 
 
 def csv_load_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listed file with its load status, data rows and header width."""
     return landing.load_manifest(*folder_tables(spark, tables_dir))
 
 
 def csv_header_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct header layouts of the loaded files and how many files use each."""
     return landing.header_variants(*folder_tables(spark, tables_dir))
 
 
 def csv_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each loaded file, the named columns its header lacks."""
     return landing.schema_drift(*folder_tables(spark, tables_dir))
 
 
@@ -65,6 +71,7 @@ def clean_folder(lines: DataFrame, listing: DataFrame, path: str) -> LandingRun:
 
 
 def landing_run(spark: SparkSession, tables_dir: str) -> LandingRun:
+    """Clean the landing folder into a fresh run folder."""
     lines, listing = folder_tables(spark, tables_dir)
     return clean_folder(lines, listing, new_run_dir(spark, "landing"))
 

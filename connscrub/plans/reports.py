@@ -57,6 +57,7 @@ def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_report(raw: DataFrame, run: CleaningRun) -> DataFrame:
+    """All reports of a finished cleaning run of `raw`, as (report, item, metric, value)."""
     tok = coerce.null_tokens(raw)
     kept = run.kept
     parts = [

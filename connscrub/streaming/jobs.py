@@ -63,6 +63,7 @@ def run_available(query_builder, paths: StreamPaths) -> None:
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where table `name` of a tables folder is stored."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -82,6 +83,7 @@ def first_records(batch: DataFrame, emitted: DataFrame | None, key: str = "uid")
 
 
 def dedup_uid_stream(spark: SparkSession, source: DataFrame, paths: StreamPaths) -> DataFrame:
+    """Run the first-record-per-uid stream over `source`; returns the emitted rows."""
     out = paths.table("first_records")
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -150,6 +152,7 @@ def typed_stream(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
 
 
 def route_stream(spark: SparkSession, source: DataFrame, paths: StreamPaths) -> tuple[DataFrame, DataFrame]:
+    """Run the validation stream over `source`; returns the clean and quarantine tables."""
     clean_path, quarantine_path = paths.table("clean"), paths.table("quarantine")
     typed = typed_stream(source)
     routed = typed.withColumn("reason", failed_rule(typed))
