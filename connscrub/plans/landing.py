@@ -64,7 +64,11 @@ def clean_folder(lines: DataFrame, listing: DataFrame, path: str) -> LandingRun:
     spark = lines.sparkSession
     landing.load_manifest(lines, listing).write.mode("overwrite").parquet(f"{path}/manifest")
     manifest = spark.read.parquet(f"{path}/manifest")
-    raw = materialise(landing.scan(lines, listing, manifest=manifest), f"{path}/raw")
+    scanned = landing.scan(lines, listing, manifest=manifest)
+    # Lay the rows out as connection records are: uid, then where they came from.
+    lead = ["uid", "file_name", "line_no"]
+    scanned = scanned.select(*lead, *[c for c in scanned.columns if c not in lead])
+    raw = materialise(scanned, f"{path}/raw")
     run = run_cleaning(raw, path=path)
     write_csv(run.clean, f"{path}/cleaned")
     return LandingRun(manifest, run, f"{path}/cleaned")
