@@ -12,23 +12,24 @@ Physical plan, per run:
 3. the labelled table: full rows are shuffled once, on the near-unique
    (file, line) pair, to meet the winners, and the same partitioning numbers
    the exact copies of a line;
-4. one write, partitioned by outcome, into the run folder. That write cuts the
-   lineage (an executor lost later never recomputes the shuffle) and lets every
-   report prune to the partition it needs.
+4. one write of every row with its outcome into the run folder. That write
+   cuts the lineage (an executor lost later never recomputes the shuffle);
+   reports read only the columns they need from it, and the constant-column
+   check is one code-generated aggregate over the kept rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from connscrub.config import DEFAULT_RULES, CleaningRules
 from connscrub.operators.coerce import inference_aggs, inference_result, null_tokens, text_columns, type_columns
 from connscrub.operators.dedup import FULL_ROW, first_positions, key_columns
 from connscrub.operators.missing import fill_categorical, fill_numeric, missing_critical
-from connscrub.operators.profile import constant_aggs, constant_from_metrics
+from connscrub.operators.profile import constant_column_names
 from connscrub.operators.standardize import standardize
 from connscrub.operators.validate import counters_non_negative, ports_in_range
 from connscrub.functions.network import is_valid_ip
@@ -187,24 +188,21 @@ def run_cleaning(
 ) -> CleaningRun:
     """Clean `raw` into `path` (a fresh run folder by default) and return the views.
 
-    Writes `path/rows`, partitioned by outcome: the kept rows are the cleaned
-    table, the others are the quarantine with the rule each row failed.
+    Writes `path/rows`, every row with its outcome: the kept rows are the
+    cleaned table, the others are the quarantine with the rule each row failed.
     """
     spark = raw.sparkSession
     path = path or new_run_dir(spark, "clean")
     labelled, key = label_outcomes(raw, rules, key)
-    profiled = [c for c in labelled.columns if c != "outcome" and (keep_key_value or c != "key_value")]
-    # The constant-column profile of the kept rows is gathered while the rows
-    # are written, so deciding what to drop costs no second pass.
-    observation = Observation("kept_profile")
-    kept_flag = F.col("outcome") == "kept"
-    (labelled.observe(observation, *constant_aggs(labelled, profiled, kept_flag))
-     .write.mode("overwrite").partitionBy("outcome").parquet(f"{path}/rows"))
-    dropped = constant_from_metrics(observation.get, labelled, profiled)
+    labelled.write.mode("overwrite").parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
     kept = rows.filter(F.col("outcome") == "kept").drop("outcome")
     if not keep_key_value:
         kept = kept.drop("key_value")
+    # One code-generated aggregate over the written kept rows finds the
+    # constant columns (text is compared through hashes, so it stays a hash
+    # aggregate).
+    dropped = constant_column_names(kept)
     clean = kept.drop(*dropped)
     return CleaningRun(
         rows=rows,
