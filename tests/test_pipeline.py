@@ -118,7 +118,7 @@ def test_cleaning_plan_shuffles_full_rows_once(spark):
     assert plan.count("Exchange hashpartitioning(file_name") <= 2
 
 
-def test_observed_constant_columns_match_a_scan(run):
+def test_dropped_columns_are_the_constant_ones(run):
     from connscrub.operators.profile import constant_column_names
     _, r = run
     assert r.dropped_columns == constant_column_names(r.kept)
