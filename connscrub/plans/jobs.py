@@ -49,6 +49,11 @@ def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning_run(spark, tables_dir).rows.select("file_name", "line_no", "outcome")
 
 
+def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the cleaning rejected, typed, with the rule each failed (outcome), for audit."""
+    return cleaning_run(spark, tables_dir).rows.filter(F.col("outcome") != "kept")
+
+
 def stage_drop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows removed by each of the four stages: critical, duplicate, ip, outlier."""
     return cleaning_run(spark, tables_dir).stage_drop_counts()

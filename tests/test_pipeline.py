@@ -122,3 +122,12 @@ def test_dropped_columns_are_the_constant_ones(run):
     from connscrub.operators.profile import constant_column_names
     _, r = run
     assert r.dropped_columns == constant_column_names(r.kept)
+
+
+def test_quarantine_holds_exactly_the_rejected_rows(spark):
+    folder = data_dir("odd")
+    q = jobs.quarantine_rows(spark, folder)
+    reasons = jobs.rejection_reasons(spark, folder)
+    want = reasons.filter("outcome != 'kept'").select("file_name", "line_no", "outcome").collect()
+    assert row_multiset(q.select("file_name", "line_no", "outcome").collect()) == row_multiset(want)
+    assert "src_ip_zeek" in q.columns and dict(q.dtypes)["orig_bytes"] == "double"
