@@ -6,12 +6,15 @@ are all views of that one labelled table, so they always agree.
 
 Physical plan, per run:
 
-1. scan -> typing and fills (narrow, one codegen stage);
-2. the dedup winners: a partial `min((file, line))` per key, so only small
-   (key, position) pairs are shuffled and a hot key is cut down per map task;
-3. the labelled table: full rows are shuffled once, on the near-unique
-   (file, line) pair, to meet the winners, and the same partitioning numbers
-   the exact copies of a line;
+1. one small aggregate over six columns picks the data-dependent choices:
+   the inferred port types and the dedup key;
+2. the dedup winners: a partial `min((file, line))` per key over a light
+   projection (key, critical columns, position), so only small pairs are
+   shuffled and a hot key is cut down per map task;
+3. the labelled table: full rows are shuffled once, as scanned, hashed on the
+   near-unique (file, line) pair; the join with the winners and the numbering
+   of exact copies reuse that partitioning, and typing, fills, validation and
+   folding run after it, in partitions Spark sizes;
 4. one write of every row with its outcome into the run folder. That write
    cuts the lineage (an executor lost later never recomputes the shuffle);
    reports read only the columns they need from it, and the constant-column
