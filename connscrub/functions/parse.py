@@ -46,9 +46,20 @@ def parse_boolean(c: Column | str) -> Column:
 def parse_utc_timestamp(c: Column | str) -> Column:
     """ISO date-time text to a UTC instant.
 
-    Text with a Z or an offset is converted to UTC; text without one is taken as
-    UTC, whatever the session time zone is. Impossible dates give null.
+    The date and time are read as UTC, then a +HH:MM / -HH:MM offset (hours up
+    to 23, minutes up to 59) is subtracted in microseconds, so any offset the
+    grammar allows converts, and the result never depends on the session time
+    zone. Impossible dates and times give null.
     """
     col = _col(c)
-    zoned = F.when(col.rlike(_ZONE_SUFFIX), col).otherwise(F.concat(col, F.lit("Z")))
-    return F.when(col.rlike(ISO_DATETIME_PATTERN), zoned.try_cast("timestamp"))
+    offset = F.regexp_extract(col, _ZONE_SUFFIX, 1)
+    local = F.left(col, F.length(col) - F.length(offset))
+    base = F.concat(local, F.lit("Z")).try_cast("timestamp")
+    hours = F.substring(offset, 2, 2).try_cast("int")
+    minutes = F.substring(offset, 5, 2).try_cast("int")
+    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    shift = F.when(offset.isin("", "Z"), F.lit(0)).when(
+        (hours <= 23) & (minutes <= 59), sign * (hours * 60 + minutes)
+    )
+    micros = F.unix_micros(base) - shift.cast("bigint") * F.lit(60_000_000)
+    return F.when(col.rlike(ISO_DATETIME_PATTERN), F.timestamp_micros(micros))
