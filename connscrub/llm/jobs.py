@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscrub.llm import exact_dedup, mixing, near_dedup, sharding
+from connscrub.llm import exact_dedup, extraction, mixing, near_dedup, packing, quality, sharding, toxicity, warc
+from connscrub.session import new_run_dir
 from connscrub.sources.tables import read_table
 
 SHARDS = 40
@@ -39,3 +40,38 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of texts that are equal without white space, and whether it stays."""
     return exact_dedup.exact_groups(read_table(spark, tables_dir, "documents")).drop("text_key")
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document. A quarter of all ids is held out from learning, to measure the scores on."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % 4
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    return toxicity.score(docs, labels.filter(remainder != 2)).select(
+        "doc_id", F.coalesce(remainder == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statistics of every document, and whether plain rules and isolation forest keep it."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    return quality.judge(docs, labels).select("doc_id", *quality.COUNTS, "base_failed", "kept")
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return extraction.extract_text(read_table(spark, tables_dir, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"), "path")
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every web page to WARC archives and read them back: a row per record."""
+    folder = new_run_dir(spark, "warc")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    number = r"<urn:page:(-?\d+)>"
+    return warc.read_archives(spark, folder).select(
+        F.regexp_extract("record_id", number, 1).try_cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.regexp_extract("refers_to", number, 1).try_cast("long").alias("refers_to"), "problem")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place in token sequences of 2048; the tokenizer lies in `tokenizer_dir` or else in TOKENIZER_DIR."""
+    return packing.pack(read_table(spark, tables_dir, "documents"), packing.read_vocabulary(tokenizer_dir))

@@ -39,7 +39,7 @@ LARGE_BUCKETS_TO_SPARE = 4
 
 def elements(texts: list[bytes], width: int, weighted: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text: text number, hash and weight (occurrences, or 1), in order."""
-    runs, doc = Words(texts).windows(width)
+    runs, doc = Words(texts).shingles(width)
     order = np.lexsort((runs, doc))
     runs, doc = runs[order], doc[order]
     first = np.flatnonzero(np.r_[True, (runs[1:] != runs[:-1]) | (doc[1:] != doc[:-1])][:len(runs)])

@@ -74,38 +74,40 @@ class Words:
         self.doc = np.searchsorted(self.text_end, self.start, "right")
         self.count = np.bincount(self.doc, minlength=len(texts))
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word."""
-        out = np.empty(len(self.start), np.uint64)
+    def hashes(self, start: np.ndarray | None = None, end: np.ndarray | None = None) -> np.ndarray:
+        """A 64-bit hash of every word, or of the bytes of the spans given in order."""
+        start, end = (self.start, self.end) if start is None else (start, end)
+        out = np.empty(len(start), np.uint64)
         first = 0
         while first < len(out):  # a very long text goes piece by piece
-            origin = self.start[first]
-            until = max(first + 1, int(np.searchsorted(self.end, origin + BLOCK_BYTES, "right")))
-            start, end = self.start[first:until] - origin, self.end[first:until] - origin
-            power, inverse = powers(int(end[-1]))
-            total = np.zeros(len(power) + 1, np.uint64)
-            np.cumsum(_BYTES[self.data[origin:origin + end[-1]]] * power, out=total[1:])
-            # Divided by the power at its start, a word's hash doesn't depend on its place.
-            out[first:until] = mix((total[end] - total[start]) * inverse[start] + (end - start).astype(np.uint64))
+            origin = start[first]
+            until = max(first + 1, int(np.searchsorted(end, origin + BLOCK_BYTES, "right")))
+            a, b = start[first:until] - origin, end[first:until] - origin
+            power, inverse = powers(int(b[-1]) + 1)
+            total = np.zeros(int(b[-1]) + 1, np.uint64)
+            np.cumsum(_BYTES[self.data[origin:origin + b[-1]]] * power[:-1], out=total[1:])
+            # Divided by the power at its start, a hash doesn't depend on its place.
+            out[first:until] = mix((total[b] - total[a]) * inverse[a] + (b - a).astype(np.uint64))
             first = until
         return out
 
-    def windows(self, size: int, short: bool = True) -> tuple[np.ndarray, np.ndarray]:
-        """Hash and text number of every run of `size` words; a shorter text with words is one run if `short`."""
+    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and first word of every run of `size` words within a text."""
         words = self.hashes()
-        if len(words) < size:
-            runs, doc = np.empty(0, np.uint64), np.empty(0, np.int64)
-        else:
-            n = len(words) - size + 1
-            runs = np.zeros(n, np.uint64)
-            for i in range(size):
-                runs = runs * _STEP + words[i:i + n]
-            whole = self.doc[:n] == self.doc[size - 1:]
-            runs, doc = mix(runs[whole]), self.doc[:n][whole]
-        if short:
-            few = np.flatnonzero((self.count > 0) & (self.count < size))
-            first = np.searchsorted(self.doc, few)
-            power = powers(size)[0]
-            own = np.array([np.sum(words[a:a + n] * power[:n]) for a, n in zip(first, self.count[few], strict=True)], np.uint64)
-            runs, doc = np.concatenate([runs, mix(own)]), np.concatenate([doc, few])
-        return runs, doc
+        n = max(0, len(words) - size + 1)
+        runs = np.zeros(n, np.uint64)
+        for i in range(size):
+            runs = runs * _STEP + words[i:i + n]
+        at = np.flatnonzero(self.doc[:n] == self.doc[len(words) - n:])
+        return mix(runs[at]), at
+
+    def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash and text number of every run of `size` words; a text with fewer words is one run."""
+        runs, at = self.windows(size)
+        few = np.flatnonzero((self.count > 0) & (self.count < size))
+        if not len(few):
+            return runs, self.doc[at]
+        words, power = self.hashes(), powers(size)[0]
+        first = np.searchsorted(self.doc, few)
+        own = np.array([np.sum(words[a:a + n] * power[:n]) for a, n in zip(first, self.count[few], strict=True)], np.uint64)
+        return np.concatenate([runs, mix(own)]), np.concatenate([self.doc[at], few])
