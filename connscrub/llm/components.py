@@ -17,8 +17,8 @@ def connected(links: DataFrame, path: str) -> DataFrame:
     with the logarithm of the longest chain. Each round is written under `path`.
     """
     held = materialise(links.filter("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), f"{path}/0")
-    state, turn = None, 0
-    while True:
+    turn = 0
+    while not settled(held):
         both = held.unionByName(held.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         larger = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -26,7 +26,12 @@ def connected(links: DataFrame, path: str) -> DataFrame:
         smaller = larger.join(least, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         turn += 1
         held = materialise(smaller.unionByName(least.withColumnRenamed("m", "v")).distinct(), f"{path}/{turn}")
-        now = held.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == state:
-            return held.select(F.col("u").alias("node"), F.col("v").alias("root"))
-        state = now
+    return held.select(F.col("u").alias("node"), F.col("v").alias("root"))
+
+
+def settled(held: DataFrame) -> bool:
+    """Whether every node points to one other, which itself points nowhere: then that is its root."""
+    ends = held.select(F.col("u").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("met")).unionByName(
+        held.select(F.col("v").alias("node"), F.lit(0).alias("points"), F.lit(1).alias("met")))
+    return ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("met").alias("met")) \
+        .filter("points > 1 OR (points = 1 AND met = 1)").isEmpty()

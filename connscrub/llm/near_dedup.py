@@ -28,6 +28,8 @@ from connscrub.session import materialise, new_run_dir
 
 BANDS, ROWS = 30, 5  # at a similarity of 0.8 two documents miss each other in all bands once in 150,000 times
 COORDINATES = BANDS * ROWS
+# Longs that describe a document in comparisons: a bit of each coordinate, then the parity of its shingles in 1024 cells.
+COORDINATE_LONGS, PARITY_LONGS = 3, 16
 DART = np.uint64(0x9E3779B97F4A7C15)
 UNIT = np.uint64(0xD6E8FEB86659FD93)
 
@@ -90,15 +92,18 @@ def earliest_darts(doc: np.ndarray, cell: np.ndarray, docs: int) -> np.ndarray:
 
 
 def sketch(texts: list[bytes], width: int, weighted: bool) -> dict[str, np.ndarray]:
-    """Per text: size and digest of its weighted shingle set, band hashes, and one bit of each coordinate."""
+    """Per text: size and digest of its weighted shingle set, band hashes, and bits to compare it by."""
     doc, run, weight = elements(texts, width, weighted)
     of, cell = units(run, weight)
     darts = earliest_darts(doc[of], cell, len(texts))
     band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(texts), BANDS)).copy()
     for r in range(ROWS):
         band = mix(band * DART + darts[:, r * BANDS:(r + 1) * BANDS])
-    bits = np.zeros((len(texts), 192), np.uint8)
+    bits = np.zeros((len(texts), 64 * COORDINATE_LONGS), np.uint8)
     bits[:, :COORDINATES] = (darts >> np.uint64(17)) & np.uint64(1)
+    cells = 64 * PARITY_LONGS
+    parity = np.bincount(doc[of] * cells + (cell % np.uint64(cells)).astype(np.int64), minlength=cells * len(texts)) & 1
+    bits = np.hstack([bits, parity.reshape(-1, cells).astype(np.uint8)])
     digest = np.zeros((2, len(texts)), np.uint64)
     for i in range(2):
         np.add.at(digest[i], doc[of], mix(cell + np.uint64(i)))
@@ -106,19 +111,24 @@ def sketch(texts: list[bytes], width: int, weighted: bool) -> dict[str, np.ndarr
             "bits": np.packbits(bits, axis=1).view(np.int64)}
 
 
+def lists(table: np.ndarray) -> pa.ListArray:
+    """A column of lists, one for each row of a table."""
+    rows, width = table.shape
+    return pa.ListArray.from_arrays(np.arange(0, rows * width + 1, width, dtype=np.int32), pa.array(table.ravel()))
+
+
 def sketches(docs: DataFrame, width: int, weighted: bool) -> DataFrame:
-    """One row per document: row, doc_id, text_key, size, a, b (digest), bands, x, y, z (bits)."""
+    """One row per document: row, doc_id, text_key, size, a, b (digest), bands, bits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in blocks(batches):
             s = sketch(texts, width, weighted)
-            band = pa.ListArray.from_arrays(np.arange(0, BANDS * len(texts) + 1, BANDS, dtype=np.int32), pa.array(s["band"].ravel()))
             yield pa.RecordBatch.from_arrays(
                 [part.column("row"), part.column("doc_id"), part.column("text_key"), pa.array(s["size"]),
-                 *map(pa.array, s["digest"]), band, *(pa.array(s["bits"][:, i].copy()) for i in range(3))],
-                names=["row", "doc_id", "text_key", "size", "a", "b", "bands", "x", "y", "z"])
+                 *map(pa.array, s["digest"]), lists(s["band"]), lists(s["bits"])],
+                names=["row", "doc_id", "text_key", "size", "a", "b", "bands", "bits"])
 
     held = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
-    return held.mapInArrow(run, "row long, doc_id long, text_key long, size long, a long, b long, bands array<long>, x long, y long, z long")
+    return held.mapInArrow(run, "row long, doc_id long, text_key long, size long, a long, b long, bands array<long>, bits array<long>")
 
 
 def shingle_sets(docs: DataFrame, width: int, weighted: bool) -> DataFrame:
@@ -151,8 +161,8 @@ def near_groups(docs: DataFrame, similarity: float = 0.8, width: int = 5, weight
     # Equal shingle sets are one node from here on, so copies are never compared.
     equal = sketched.groupBy("a", "b", "size").agg(F.min("row").alias("node"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
     rows = lookup(sketched, equal, ["a", "b", "size"], salts=4).withColumn("node", F.coalesce("node", "row"))
-    member = materialise(rows.select("row", "doc_id", "text_key", "node", "size", "x", "y", "z",
-                                     F.when(F.col("row") == F.col("node"), F.col("bands")).alias("bands")), f"{path}/members")
+    member = materialise(rows.select("row", "doc_id", "text_key", "node", "size",
+                                     *(F.when(F.col("row") == F.col("node"), F.col(c)).alias(c) for c in ("bands", "bits"))), f"{path}/members")
     nodes = member.filter("row = node AND size > 0")
 
     # Buckets that several nodes share, with each node's claim to lead them: how many it meets in all its buckets.
@@ -160,10 +170,10 @@ def near_groups(docs: DataFrame, similarity: float = 0.8, width: int = 5, weight
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     met = materialise(banded.join(shared, "bucket"), f"{path}/buckets")
     claims = met.groupBy("node").agg(F.sum("members").alias("claim"), F.count_if(F.col("members") > LARGE_BUCKET).alias("large"))
-    about = materialise(nodes.join(claims, "node").select("node", "doc_id", "text_key", "size", "x", "y", "z", "claim", "large"), f"{path}/nodes")
+    about = materialise(nodes.join(claims, "node").select("node", "doc_id", "text_key", "size", "bits", "claim", "large"), f"{path}/nodes")
     met = materialise(met.join(about.drop("doc_id", "text_key"), "node"), f"{path}/met")
 
-    leaders = met.groupBy("bucket").agg(F.max(F.struct("claim", "node", "size", "x", "y", "z")).alias("leader"))
+    leaders = met.groupBy("bucket").agg(F.max(F.struct("claim", "node", "size", "bits")).alias("leader"))
     first = met.join(leaders, "bucket").filter(F.col("node") != F.col("leader.node")).filter(alike("", "leader.", similarity))
     pairs = first.select(F.col("node").alias("p"), F.col("leader.node").alias("q")).distinct()
     links = materialise(linked(docs, about, pairs, similarity, width, weighted, f"{path}/first"), f"{path}/links")
@@ -195,12 +205,17 @@ def near_groups(docs: DataFrame, similarity: float = 0.8, width: int = 5, weight
 
 
 def alike(one: str, two: str, similarity: float) -> Column:
-    """Whether sizes and signature bits allow the similarity; wrongly denied once in a million pairs at most."""
+    """Whether sizes and bits allow the similarity; wrongly denied once in a million pairs at most."""
+    def apart(first: int, count: int) -> Column:
+        return sum((F.bit_count(F.col(f"{one}bits")[i].bitwiseXOR(F.col(f"{two}bits")[i])) for i in range(first, first + count)), F.lit(0))
+
+    a, b = F.col(f"{one}size"), F.col(f"{two}size")
     agree = (1 + similarity) / 2
     most = COORDINATES * (1 - agree) + 5 * (COORDINATES * agree * (1 - agree)) ** 0.5
-    apart = sum((F.bit_count(F.col(f"{one}{c}").bitwiseXOR(F.col(f"{two}{c}"))) for c in "xyz"), F.lit(0))
-    a, b = F.col(f"{one}size"), F.col(f"{two}size")
-    return (F.least(a, b) + 1e-9 >= similarity * F.greatest(a, b)) & (apart <= most)
+    # Each shingle that only one of the two has turns one parity, so at least as many differ as parities do.
+    differ = (1 - similarity) / (1 + similarity) * (a + b)
+    return ((F.least(a, b) + 1e-9 >= similarity * F.greatest(a, b)) & (apart(0, COORDINATE_LONGS) <= most)
+            & (apart(COORDINATE_LONGS, PARITY_LONGS) <= differ + 1e-9))
 
 
 def linked(docs: DataFrame, about: DataFrame, pairs: DataFrame, similarity: float, width: int, weighted: bool, path: str) -> DataFrame:
