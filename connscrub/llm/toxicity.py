@@ -123,7 +123,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, toxic: int, rows: int, l
     return [r[0] for r in found.select("text").orderBy(F.xxhash64("doc_id")).collect()]
 
 
-def score(docs: DataFrame, labels: DataFrame, toxic_rows: int = 3000, ordinary_rows: int = 6000) -> DataFrame:
+def score(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1500, ordinary_rows: int = 3000) -> DataFrame:
     """Add each document's toxicity, 0 to 1, as `score`: (doc_id, score).
 
     `labels` (doc_id, toxic 1 or 0) names the texts to learn from, of which a
