@@ -53,9 +53,11 @@ def exact_truth(rows):
     return Counter((i, min(g)[3], len(g)) for g in groups.values() for _, _, _, i in g)
 
 
-@pytest.mark.parametrize("bits", [64, 3])  # three bits a hash make identifiers clash, so other seeds are tried
-def test_exact_groups_match_plain_python(spark, bits):
-    rows = texts() if bits == 64 else texts()[:3]
+SHORT = [(1, "aa"), (2, "b"), (3, "c c"), (4, "cc"), (5, "d"), (6, "e"), (7, "f"), (8, "g")]
+
+
+@pytest.mark.parametrize("rows, bits", [(texts(), 64), (SHORT, 2)])  # of 16 identifiers, some clash until a seed fits
+def test_exact_groups_match_plain_python(spark, rows, bits):
     got = exact_dedup.exact_groups(documents(spark, rows), bits).collect()
     assert Counter((r.doc_id, r.keep_id, r.group_size) for r in got) == exact_truth(rows)
     assert sum(r.kept for r in got) == len({re.sub(SPACE, "", t or "") for _, t in rows})
@@ -71,7 +73,7 @@ def test_retain_keeps_one_of_several_equal_rows(spark):
     docs = documents(spark)
     kept = retain(docs, exact_dedup.exact_groups(docs))
     assert kept.columns == docs.columns
-    assert kept.count() == len(exact_truth(texts()).keys() and {re.sub(SPACE, "", t or "") for _, t in texts()})
+    assert kept.count() == len({re.sub(SPACE, "", t or "") for _, t in texts()})
 
 
 # Near duplicates
