@@ -16,7 +16,8 @@ from connscrub.config import DEFAULT_RULES, LOGGED_COLUMNS, NUMERIC_COLUMNS
 from connscrub.functions.labels import is_attack_label
 from connscrub.functions.text import strip_ws
 from connscrub.operators import coerce, dedup, missing, profile, standardize, validate
-from connscrub.plans.cleaning import CleaningRun, file_quality as _file_quality, run_cleaning
+from connscrub.plans.cleaning import CleaningRun, file_quality as _file_quality, label_outcomes, run_cleaning
+from connscrub.plans.cleaning import stage_drop_counts as _stage_drop_counts
 from connscrub.sources.tables import CONN_RECORDS, read_table, spread
 
 ROW_ID = ["file_name", "line_no"]
@@ -37,6 +38,16 @@ def cleaning_run(spark: SparkSession, tables_dir: str) -> CleaningRun:
     return run_cleaning(records(spark, tables_dir))
 
 
+def outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw row with its outcome, not written: a report reads and moves only the columns it needs."""
+    return label_outcomes(records(spark, tables_dir))[0]
+
+
+def kept_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that survive cleaning, not written."""
+    return outcomes(spark, tables_dir).filter(F.col("outcome") == "kept").drop("outcome", "key_value")
+
+
 # --- the pipeline and its reports -------------------------------------------------
 
 def clean_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,17 +57,17 @@ def clean_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejection_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw row with the first cleaning rule it fails, or 'kept'."""
-    return cleaning_run(spark, tables_dir).rows.select("file_name", "line_no", "outcome")
+    return outcomes(spark, tables_dir).select("file_name", "line_no", "outcome")
 
 
 def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the cleaning rejected, typed, with the rule each failed (outcome), for audit."""
-    return cleaning_run(spark, tables_dir).rows.filter(F.col("outcome") != "kept")
+    return outcomes(spark, tables_dir).filter(F.col("outcome") != "kept")
 
 
 def stage_drop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows removed by each of the four stages: critical, duplicate, ip, outlier."""
-    return cleaning_run(spark, tables_dir).stage_drop_counts()
+    return _stage_drop_counts(outcomes(spark, tables_dir))
 
 
 def retention_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,18 +77,18 @@ def retention_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_tactics_after_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten commonest tactics among cleaned rows."""
-    kept = cleaning_run(spark, tables_dir).kept
+    kept = kept_rows(spark, tables_dir)
     return profile.top_counts(kept, "label_tactic", 10).select("label_tactic", "n", "rank")
 
 
 def file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source file: rows in, rows kept, rows rejected for an address, percent kept."""
-    return _file_quality(cleaning_run(spark, tables_dir).rows)
+    return _file_quality(outcomes(spark, tables_dir))
 
 
 def daily_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows and attacks per UTC calendar day (null day for unparsed times)."""
-    kept = cleaning_run(spark, tables_dir).kept
+    kept = kept_rows(spark, tables_dir)
     day = F.date_from_unix_date(F.floor(F.unix_micros("datetime") / F.lit(86_400_000_000)).cast("int"))
     return kept.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("n_flows"), F.count_if("label_binary").alias("n_attacks")
@@ -86,13 +97,13 @@ def daily_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def protocol_service_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows per folded (protocol, service) pair."""
-    kept = cleaning_run(spark, tables_dir).kept
+    kept = kept_rows(spark, tables_dir)
     return kept.groupBy("proto", "service").agg(F.count(F.lit(1)).alias("n"))
 
 
 def top_talkers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty busiest (stripped) source addresses of the cleaned table."""
-    kept = cleaning_run(spark, tables_dir).kept.withColumn("src_ip", strip_ws("src_ip_zeek"))
+    kept = kept_rows(spark, tables_dir).withColumn("src_ip", strip_ws("src_ip_zeek"))
     stats = kept.groupBy("src_ip").agg(
         F.count(F.lit(1)).alias("n_flows"),
         F.sum(F.col("orig_bytes") + F.col("resp_bytes")).alias("total_bytes"),
@@ -104,7 +115,7 @@ def top_talkers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows by attack flag and whether a tactic is given."""
-    kept = cleaning_run(spark, tables_dir).kept
+    kept = kept_rows(spark, tables_dir)
     has_tactic = ~F.lower(strip_ws("label_tactic")).isin("none", "")
     return kept.groupBy(F.col("label_binary").alias("is_attack"), has_tactic.alias("has_tactic")).agg(
         F.count(F.lit(1)).alias("n")

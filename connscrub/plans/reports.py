@@ -93,23 +93,21 @@ def build_report(raw: DataFrame, run: CleaningRun) -> DataFrame:
     return out
 
 
-def clean_until_stable(raw: DataFrame, max_rounds: int = 5) -> tuple[DataFrame, int]:
-    """Re-clean the cleaned output until a pass changes no row count or column.
+def clean_until_stable(raw: DataFrame) -> tuple[DataFrame, int]:
+    """Re-clean the surviving rows until a pass changes no cell, then drop constant columns.
 
-    Each pass reads the previous pass's written table; returns the last cleaned
-    table and the number of passes run.
+    Each pass reads the previous one's written rows with all their columns, since
+    later passes may need a column that is constant. Returns the cleaned table
+    and the number of passes.
     """
-    current, rounds = raw, 0
-    prev_shape = (raw.count(), tuple(raw.columns))
-    while rounds < max_rounds:
-        run = run_cleaning(current)
-        rounds += 1
-        shape = (run.clean.count(), tuple(run.clean.columns))
-        current = run.clean
-        if shape == prev_shape:
-            break
-        prev_shape = shape
-    return current, rounds
+    kept, before, passes = raw, None, 0
+    while True:
+        kept = run_cleaning(kept).kept
+        passes += 1
+        now = kept.agg(F.count("*"), F.sum(F.xxhash64(*kept.columns).cast("decimal(38,0)"))).first()
+        if now == before:
+            return kept.drop(*profile.constant_column_names(kept)), passes
+        before = now
 
 
 def clean_to_fixpoint(spark: SparkSession, tables_dir: str) -> DataFrame:

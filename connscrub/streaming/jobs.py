@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from connscrub.config import DEFAULT_RULES, CleaningRules
 from connscrub.functions.network import is_valid_ip
@@ -24,6 +25,8 @@ from connscrub.sources.tables import CONN_RECORDS
 from connscrub.streaming.sources import stream_folder_lines, stream_parquet
 
 ROW_ID = ["file_name", "line_no"]
+# How Spark reports a table that has no folder or no rows yet.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 @dataclass
@@ -51,11 +54,23 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     """Rows written by batches before `batch_id`, or None before the first write."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in NOTHING_WRITTEN:
+            raise
         return None
     return df.filter(F.col("batch_id") < batch_id)
 
 
+def written(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    """All rows a stream wrote to `path`; with its `schema` this works before the first row, too."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if schema is None or e.getCondition() not in NOTHING_WRITTEN:
+            raise
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
+
+
 def run_available(query_builder, paths: StreamPaths) -> None:
     """Run a stream over everything available now, then stop (restartable)."""
     q = query_builder.option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
@@ -89,8 +104,9 @@ def dedup_uid_stream(spark: SparkSession, source: DataFrame, paths: StreamPaths)
     def batch(df: DataFrame, batch_id: int) -> None:
         write_batch(first_records(df, earlier_batches(spark, out, batch_id)), out, batch_id)
 
-    run_available(source.select("uid", *ROW_ID, "received_at").writeStream.foreachBatch(batch), paths)
-    return spark.read.parquet(out).drop("batch_id")
+    rows = source.select("uid", "received_at", *ROW_ID)
+    run_available(rows.writeStream.foreachBatch(batch), paths)
+    return written(spark, out, rows.schema).drop("batch_id")
 
 
 def stream_dedup_uid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,7 +181,8 @@ def route_stream(spark: SparkSession, source: DataFrame, paths: StreamPaths) ->
         df.unpersist()
 
     run_available(routed.writeStream.foreachBatch(batch), paths)
-    return spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+    clean = standardize.standardize(typed)
+    return written(spark, clean_path, clean.schema), written(spark, quarantine_path, routed.schema)
 
 
 def stream_quarantine_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +239,7 @@ def clean_stream(spark: SparkSession, source: DataFrame, paths: StreamPaths,
         df.unpersist()
 
     run_available(routed.writeStream.foreachBatch(batch), paths)
-    return spark.read.parquet(clean_path)
+    return written(spark, clean_path, standardize.standardize(typed).schema)
 
 
 def stream_clean_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,15 +259,18 @@ def ingest_folder(spark: SparkSession, folder: str, paths: StreamPaths) -> DataF
     """
     raw = paths.table("raw")
     lines = stream_folder_lines(spark, folder)
+    schemas: list[StructType] = []
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df.persist()
         listing = df.groupBy("file_name").agg(F.max("file_size").alias("size_bytes"))
-        write_batch(landing.scan(df.select("file_name", "line_no", "line"), listing), raw, batch_id)
+        rows = landing.scan(df.select("file_name", "line_no", "line"), listing)
+        schemas.append(rows.schema)
+        write_batch(rows, raw, batch_id)
         df.unpersist()
 
     run_available(lines.writeStream.foreachBatch(batch), paths)
-    return spark.read.parquet(raw).drop("batch_id")
+    return written(spark, raw, schemas[-1] if schemas else None).drop("batch_id")
 
 
 def clean_new_files(spark: SparkSession, folder: str, paths: StreamPaths) -> DataFrame:

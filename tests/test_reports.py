@@ -102,3 +102,16 @@ def test_cleaning_report_and_fixpoint(spark, folder):
     again = reports.run_cleaning(cleaned)
     assert again.clean.count() == cleaned.count() and again.clean.columns == cleaned.columns
     assert rounds >= 1 and not math.isnan(rounds)
+
+
+def test_cleaning_until_stable_takes_one_file_of_one_protocol(spark, folder):
+    raw = read_table(spark, folder, "conn_records")
+    name = raw.agg(F.min("file_name")).first()[0]
+    cleaned, passes = reports.clean_until_stable(raw.filter((F.col("file_name") == name) & (F.col("proto") == "tcp")))
+    assert passes >= 2 and cleaned.count() > 0
+    assert not {"file_name", "proto"} & set(cleaned.columns)  # constant, so dropped, but only at the end
+
+
+def test_reports_read_only_the_columns_they_need(spark, folder):
+    plan = jobs.file_quality(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "history" not in plan and "label_technique" not in plan

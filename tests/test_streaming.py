@@ -107,3 +107,17 @@ def test_folder_lines_stream_numbers_lines(spark, scratch):
     q.awaitTermination()
     assert [(r["line_no"], r["line"]) for r in sorted(out, key=lambda r: r["line_no"])] == [
         (1, "a,b\r"), (2, "1,2\r"), (3, "\r"), (4, "3,4\r")]
+
+
+def test_either_output_of_a_stream_may_be_empty(spark, scratch):
+    raw = read_table(spark, data_dir("sf0.001"), "conn_records")
+    typed = sj.typed_stream(raw)
+    good = typed.filter(sj.failed_rule(typed).isNull()).select("file_name", "line_no").distinct()
+    for name, how in (("valid", "left_semi"), ("invalid", "left_anti")):
+        rows = raw.join(good, ["file_name", "line_no"], how).select(*raw.columns)
+        rows.write.parquet(os.path.join(scratch, name))
+        clean, quarantine = sj.route_stream(spark, stream_parquet(spark, os.path.join(scratch, name)),
+                                            sj.StreamPaths(os.path.join(scratch, f"{name}-job")))
+        counts = (rows.count(), 0) if name == "valid" else (0, rows.count())
+        assert (clean.count(), quarantine.count()) == counts and max(counts) > 0
+        assert "proto" in clean.columns and "reason" in quarantine.columns
