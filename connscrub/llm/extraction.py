@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from connscrub.llm.skew import lookup
+from connscrub.operators.joins import MAX_BROADCAST_ROWS
+from connscrub.session import materialise, new_run_dir
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -131,7 +133,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    voted = lookup(hosted, host_paths(hosted), ["host"])
+    paths = materialise(host_paths(hosted), new_run_dir(pages.sparkSession, "host-paths"))
+    few = paths.count() <= MAX_BROADCAST_ROWS  # then the pages needn't move
+    voted = hosted.join(F.broadcast(paths), "host", "left") if few else lookup(hosted, paths, ["host"], salts=64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
