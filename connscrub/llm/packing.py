@@ -3,8 +3,9 @@
 Which pieces share a sequence depends on their lengths alone, so the plan is made
 on the counts of each length: at most as many numbers as a sequence has tokens,
 however large the corpus. The plan comes from bin completion, a branch-and-bound
-search: the largest piece opens a sequence, and its undominated fillings are
-tried, least waste first. Spark then hands every piece its place in the plan.
+search: the largest piece opens a sequence, its undominated fillings are tried
+in turn, and branches that waste too much to beat the best plan so far are left.
+Spark then hands every piece its place in the plan.
 """
 
 from __future__ import annotations
@@ -91,55 +92,107 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], i
     return plan
 
 
-def fillings(left: np.ndarray, room: int, allowed: int, steps: int) -> Iterator[tuple[int, ...]]:
-    """Undominated fillings of `room` with the lengths that are left, each wasting less than those before.
+def least_sequences(counts: np.ndarray, capacity: int) -> int:
+    """A number of sequences that no packing can go below.
 
-    A filling is dominated if another one of the same pieces count wastes less,
-    so only the best are yielded. Branches that must waste more than the least
-    waste found (at first `allowed`) are cut off; `steps` bounds the search.
+    Pieces of more than half a sequence never share one. For every length a,
+    those that leave less than a are full; the rest must hold the pieces from a
+    to half a sequence, or else these need sequences of their own.
     """
-    best = allowed + 1
-    stack = [((), room, room)]
-    while stack and steps and best:
-        steps -= 1
-        chosen, space, largest = stack.pop()
-        if space < best:
-            best = space
-            yield chosen
-        usable = [n for n in np.flatnonzero(left[:min(space, largest) + 1]).tolist()
-                  if n and left[n] > chosen.count(n)]
-        # The largest piece is tried first, so it goes on the stack last.
-        for n in usable[-8:]:
-            stack.append(((*chosen, n), space - n, n))
-
-
-def complete_bins(counts: np.ndarray, capacity: int, steps: int = 2000) -> list[tuple[tuple[int, ...], int]]:
+    tokens = counts * np.arange(len(counts))
+    half = capacity // 2
+    number, total = np.r_[0, np.cumsum(counts)], np.r_[0, np.cumsum(tokens)]
+    a = np.arange(half + 1)
+    shared = number[capacity - a + 1] - number[half + 1]
+    room = shared * capacity - (total[capacity - a + 1] - total[half + 1])
+    over = np.maximum(total[half + 1] - total[a] - room, 0)
+    return int((number[-1] - number[half + 1] + -(-over // capacity)).max())
+
+
+def dominated(filling: tuple[int, ...], waste: int, free: np.ndarray) -> bool:
+    """Whether a free length could join a filling, or take the place of one or two of its lengths, at no more waste."""
+    below = np.r_[0, np.cumsum(free)]
+    lengths = sorted(set(filling))
+    pairs = {a + b for a in lengths for b in lengths if a < b or filling.count(a) > 1}
+
+    def any_free(first: int, last: int) -> bool:
+        return first <= last and first < len(free) and below[min(last, len(free) - 1) + 1] > below[first]
+
+    return any_free(1, waste) or any(any_free(n + 1, n + waste) for n in lengths) or any(any_free(n, n + waste) for n in pairs)
+
+
+def fillings(left: np.ndarray, capacity: int, spare: int) -> Iterator[tuple[int, ...] | None]:
+    """Undominated fillings around the largest length left, longest pieces first; None for a step without one.
+
+    No filling wastes more than `spare`; branches too short of pieces for that are cut off.
+    """
+    largest = int(np.flatnonzero(left)[-1])
+    left = left.copy()
+    left[largest] -= 1
+    within = np.cumsum(left * np.arange(len(left)))
+    stack: list[tuple[tuple[int, ...], int, int]] = [((), capacity - largest, largest)]
+    while stack:
+        chosen, room, limit = stack.pop()
+        limit = min(limit, room)
+        if room - within[limit] > spare:
+            yield None
+            continue
+        usable = np.flatnonzero(left[:limit + 1])
+        n = int(usable[-1]) if len(usable) else 0
+        if n and left[n] <= chosen.count(n):
+            stack.append((chosen, room, n - 1))
+        elif n:
+            stack += [(chosen, room, n - 1), ((*chosen, n), room - n, n)]
+        elif room <= spare:
+            free = left > 0
+            for used in set(chosen):
+                free[used] = left[used] > chosen.count(used)
+            if not dominated(chosen, room, free):
+                yield (largest, *chosen)
+                continue
+        yield None
+
+
+def complete_bins(counts: np.ndarray, capacity: int, steps: int = 20_000) -> list[tuple[tuple[int, ...], int]]:
     """Pack by bin completion: ((lengths of a sequence), times) for as few sequences as the search finds.
 
-    The best-fit packing is the first incumbent, and packing ends early where its
-    number of sequences equals the least that the tokens need. Each step takes the largest
-    length left, fills its sequence with the least waste and repeats that as
-    often as the counts allow, so the plan has at most one entry per length.
-    `steps` bounds the fillings tried for one sequence; no piece is ever left out.
+    Best fit gives the first incumbent. The search then branches over the
+    fillings around the largest length left, repeats each as often as the counts
+    allow, and leaves a branch once its least number of sequences is no better
+    than the incumbent's. It ends when the incumbent is proven best, or after
+    `steps` steps; every piece has its place in either case.
     """
-    incumbent = best_fit(counts, capacity)
-    total = int((counts * np.arange(len(counts))).sum())
-    if sum(times for _, times in incumbent) == -(-total // capacity):
-        return incumbent
-    left, plan = counts.copy(), []
-    while left.any():
-        largest = int(np.flatnonzero(left)[-1])
-        left[largest] -= 1
-        filling: tuple[int, ...] = ()
-        for filling in fillings(left, capacity - largest, capacity, steps):
-            pass
-        left[largest] += 1
-        lengths = (largest, *filling)
+    best = best_fit(counts, capacity)
+    fewest, least = sum(times for _, times in best), least_sequences(counts, capacity)
+    left, used, plan = counts.copy(), 0, []
+
+    def branches() -> Iterator[tuple[int, ...] | None]:
+        spare = (fewest - 1 - used) * capacity - int((left * np.arange(len(left))).sum())
+        return fillings(left, capacity, spare)
+
+    levels = [branches()] if fewest > least else []
+    while levels and steps and fewest > least:
+        steps -= 1
+        if len(plan) == len(levels):  # take back what this level chose before
+            lengths, times = plan.pop()
+            used -= times
+            np.add.at(left, list(lengths), times)
+        lengths = next(levels[-1], ())
+        if lengths is None:
+            continue
+        if not lengths:
+            levels.pop()
+            continue
         times = int(min(left[n] // lengths.count(n) for n in set(lengths)))
-        for n in lengths:
-            left[n] -= times
+        np.subtract.at(left, list(lengths), times)
         plan.append((lengths, times))
-    return min(plan, incumbent, key=lambda p: sum(times for _, times in p))
+        used += times
+        if not left.any():
+            if used < fewest:
+                best, fewest = plan.copy(), used
+        elif used + least_sequences(left, capacity) < fewest:
+            levels.append(branches())
+    return best
 
 
 def places(plan: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int, int, int, int]]:

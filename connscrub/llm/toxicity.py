@@ -74,7 +74,7 @@ def contexts(texts: list[str]) -> Counter[str]:
     met = defaultdict(set)
     for text in texts:
         words = ["", *text.split(), ""]
-        for before, word, after in zip(words, words[1:], words[2:]):  # noqa: B905
+        for before, word, after in zip(words[:-2], words[1:-1], words[2:], strict=True):
             met[word].add(hash((before, after)))
     return Counter({word: len(pairs) for word, pairs in met.items()})
 

@@ -69,7 +69,9 @@ def test_reader_reports_damage_and_goes_on():
 # URL lists
 
 def test_captures_are_judged_by_the_lists_of_their_time(spark):
-    day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+    def day(n):
+        return dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+
     log = [("bad", "evil.example", True, day(2)), ("bad", "evil.example", False, day(5)), ("bad", "Evil.example", True, day(8)),
            ("adult", "sub.evil.example/x", True, day(0)), (None, "evil.example", True, day(0)), ("bad", None, True, day(0))]
     seen = [("http://sub.evil.example/x/y?q", day(n)) for n in range(10)] + [("http://other.example", day(3)), (None, day(3)), ("http://evil.example", None)] * 2
@@ -131,3 +133,37 @@ def test_stages_keep_the_columns_and_drop_copies(spark, scratch):
         assert kept.columns == columns
     ids = [r.doc_id for r in kept.select("doc_id").collect()]
     assert set(range(50, 70)) <= set(ids) and not set(range(80, 85)) & set(ids) and len(ids) == len(set(ids))
+
+
+def fewest_by_trying_all(items, capacity):
+    best = len(items)
+
+    def go(rest, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if not rest:
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= rest[0]}:
+            others = list(rooms)
+            others.remove(room)
+            go(rest[1:], [*others, room - rest[0]])
+        go(rest[1:], [*rooms, capacity - rest[0]])
+
+    go(sorted(items, reverse=True), [])
+    return best
+
+
+def test_bin_completion_finds_the_fewest_sequences():
+    random = np.random.default_rng(1)
+    for case in range(60):
+        capacity = int(random.integers(10, 60))
+        least, most = (1, capacity) if case % 2 else (capacity // 5 + 1, capacity // 2)
+        items = random.integers(least, most + 1, 9).tolist()
+        counts = np.bincount(items, minlength=capacity + 1)
+        plan = packing.complete_bins(counts, capacity)
+        placed = np.bincount([n for lengths, times in plan for n in lengths * times], minlength=capacity + 1)
+        assert placed.tolist() == counts.tolist() and all(sum(lengths) <= capacity for lengths, _ in plan)
+        fewest = fewest_by_trying_all(items, capacity)
+        assert packing.least_sequences(counts, capacity) <= fewest == sum(times for _, times in plan)
