@@ -175,6 +175,11 @@ class CleaningRun:
     initial_columns: int
     path: str
 
+    @property
+    def storable(self) -> DataFrame:
+        """The cleaned table for a file that needs columns: with one row or none, all are constant, and all stay."""
+        return self.clean if self.clean.columns else self.kept
+
     def stage_drop_counts(self) -> DataFrame:
         return stage_drop_counts(self.rows)
 

@@ -67,15 +67,33 @@ def first_per_uid(df: DataFrame, order=ROW_ID) -> DataFrame:
     return dedup.keep_first(keyed, keys, list(order)).drop(*keys[1:])
 
 
-def merge_by_uid(spark: SparkSession, target_path: str, updates: DataFrame) -> DataFrame:
-    """Upsert `updates` into the Parquet table at `target_path`, keeping earliest records.
+def versions(spark: SparkSession, table: str) -> dict[int, bool]:
+    """The numbers of a table's versions, and whether each was written to its end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path(table)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    return {int(n.removeprefix("version-")): fs.exists(path(f"{table}/{n}/_SUCCESS")) for n in names if n.startswith("version-")}
 
-    The merged rows are checkpointed first (to the session's checkpoint folder),
-    so the target can be overwritten in place without reading what is being
-    replaced. Merging the same updates again leaves the table unchanged.
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The newest complete version of the table in folder `table`."""
+    return spark.read.parquet(f"{table}/version-{max(n for n, complete in versions(spark, table).items() if complete)}")
+
+
+def write_version(rows: DataFrame, table: str) -> DataFrame:
+    """Write `rows` as the next version of a table; until that is complete, readers see the one before."""
+    rows.write.parquet(f"{table}/version-{max(versions(rows.sparkSession, table), default=0) + 1}")
+    return read_current(rows.sparkSession, table)
+
+
+def merge_by_uid(spark: SparkSession, table: str, updates: DataFrame) -> DataFrame:
+    """Upsert `updates` into the versioned table in folder `table`, keeping earliest records.
+
+    The merged rows become the table's next version, so a write that breaks off
+    leaves the table as it was. Merging the same updates again changes nothing.
+    Older versions stay until their owner removes them.
     """
-    target = spark.read.parquet(target_path)
+    target = read_current(spark, table)
     merged = first_per_uid(coerce.null_tokens(union_exports(target, updates))).select(*target.columns)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(target_path)
-    return spark.read.parquet(target_path)
+    return write_version(merged, table)

@@ -70,7 +70,7 @@ def clean_folder(lines: DataFrame, listing: DataFrame, path: str) -> LandingRun:
     scanned = scanned.select(*lead, *[c for c in scanned.columns if c not in lead])
     raw = materialise(scanned, f"{path}/raw")
     run = run_cleaning(raw, path=path)
-    write_csv(run.clean, f"{path}/cleaned")
+    write_csv(run.storable, f"{path}/cleaned")
     return LandingRun(manifest, run, f"{path}/cleaned")
 
 

@@ -25,7 +25,7 @@ def sink_size_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean conn_records, write the cleaned table as CSV, and report its size in MiB."""
     run = run_cleaning(read_table(spark, tables_dir, CONN_RECORDS))
     path = f"{run.path}/cleaned"
-    write_csv(run.clean, path)
+    write_csv(run.storable, path)
     return output_size_mib(spark, path).withColumn("path", F.lit(path))
 
 

@@ -3,9 +3,7 @@
 The listing walks the folder through Hadoop's FileSystem on the driver (file
 names, sizes and times only, as Spark's own file index does), so hidden,
 nested, empty and non-CSV files are still reported. Lines come from a parallel
-read of the top-level *.csv files, one file per row (`wholetext`), split into
-numbered lines in the same task; export files are bounded in size, so a file
-always fits in one task.
+read of the top-level *.csv files, large ones in several splits.
 """
 
 from __future__ import annotations
@@ -13,9 +11,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from connscrub.streaming.sources import whole_files_to_lines
+from connscrub.streaming.sources import number_lines, text_lines
 
 
 def _fs(spark: SparkSession, path: str):
@@ -40,15 +37,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_folder_lines(spark: SparkSession, folder: str) -> DataFrame:
     """(file_name, line_no, line) of the top-level, visible *.csv files of a folder."""
-    files = (
-        spark.read.format("text").option("wholetext", "true").option("pathGlobFilter", "*.csv").load(folder)
-        .select(
-            F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.col("value"),
-        )
-    )
-    return whole_files_to_lines(files).select("file_name", "line_no", "line")
+    return number_lines(text_lines(spark.read, folder)).select("file_name", "line_no", "line")
 
 
 def read_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

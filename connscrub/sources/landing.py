@@ -10,7 +10,7 @@ per-line expressions aggregated per file, and data lines are split with
 `from_csv`, then mapped to column names through their file's header.
 
 A file is loaded when it sits at the top level, ends in .csv, does not start
-with '_', is not empty, its quotes balance and no data line has more fields
+with '_', is not empty, each line's quotes balance and no data line has more fields
 than its header. Each record is one line: a quoted field never spans lines.
 """
 
@@ -54,18 +54,18 @@ def parse_checks(lines: DataFrame) -> DataFrame:
     """Per file: header field count, widest data line, quote balance and failure reason.
 
     One partial aggregate over all lines. reason is 'unclosed_quote' when the
-    file's quotes do not balance, else 'too_many_fields' when a data line has
+    quotes of any line do not balance, else 'too_many_fields' when a data line has
     more fields than the header, else null.
     """
     pl = prepared_lines(lines)
     per_file = pl.groupBy("file_name").agg(
         F.max(F.when(F.col("line_no") == 1, field_count(F.col("line")))).alias("header_fields"),
         F.max(F.when(F.col("line_no") > 1, field_count(F.col("line")))).alias("max_fields"),
-        F.sum(quote_count(F.col("line"))).alias("quotes"),
+        F.max(quote_count(F.col("line")) % 2).alias("unclosed"),
         F.count_if((F.col("line_no") > 1) & (F.col("line") != "")).alias("data_lines"),
     )
     reason = (
-        F.when(F.col("quotes") % 2 == 1, F.lit("unclosed_quote"))
+        F.when(F.col("unclosed") == 1, F.lit("unclosed_quote"))
         .when(F.col("max_fields") > F.col("header_fields"), F.lit("too_many_fields"))
     )
     return per_file.withColumn("reason", reason)

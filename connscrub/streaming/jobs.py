@@ -13,18 +13,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from connscrub.config import DEFAULT_RULES, CleaningRules
+from connscrub.config import DEFAULT_RULES, LOGGED_COLUMNS, CleaningRules
 from connscrub.functions.network import is_valid_ip
 from connscrub.operators import coerce, missing, standardize, validate
-from connscrub.plans.cleaning import run_cleaning
 from connscrub.session import materialise, new_run_dir
 from connscrub.sources import landing
 from connscrub.sources.tables import CONN_RECORDS
-from connscrub.streaming.sources import stream_folder_lines, stream_parquet
+from connscrub.streaming.sources import number_lines, stream_folder_lines, stream_parquet
 
 ROW_ID = ["file_name", "line_no"]
+RAW_ROWS = StructType([StructField("file_name", StringType()), StructField("line_no", LongType()),
+                       *(StructField(c, StringType()) for c in LOGGED_COLUMNS)])
 # How Spark reports a table that has no folder or no rows yet.
 NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -61,12 +62,12 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     return df.filter(F.col("batch_id") < batch_id)
 
 
-def written(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
-    """All rows a stream wrote to `path`; with its `schema` this works before the first row, too."""
+def written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All rows a stream wrote to `path`; none, of the given schema, before the first write."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
-        if schema is None or e.getCondition() not in NOTHING_WRITTEN:
+        if e.getCondition() not in NOTHING_WRITTEN:
             raise
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("int"))
 
@@ -84,29 +85,22 @@ def table_path(tables_dir: str, name: str) -> str:
 
 # --- first record per uid --------------------------------------------------------
 
-def first_records(batch: DataFrame, emitted: DataFrame | None, key: str = "uid") -> DataFrame:
-    """Per key, the batch's least (received_at, file, line) row not emitted before.
+def dedup_uid_stream(spark: SparkSession, source: DataFrame, paths: StreamPaths) -> DataFrame:
+    """Run the first-record-per-uid stream over `source`; returns the emitted rows.
 
-    The per-key minimum is a partial aggregate (a hot key is reduced per task);
-    keys already emitted by earlier batches are removed with an anti join.
+    The uids met so far live in the stream's state store with the time of the
+    micro-batch that first held them; only that batch emits them. A hot uid is
+    reduced to one row per task before it moves.
     """
-    order = F.struct("received_at", "file_name", "line_no")
-    firsts = batch.groupBy(key).agg(F.min(order).alias("_f")).select(key, "_f.*")
-    if emitted is not None:
-        firsts = firsts.join(emitted.select(key), key, "left_anti")
-    return firsts
-
-
-def dedup_uid_stream(spark: SparkSession, source: DataFrame, paths: StreamPaths) -> DataFrame:
-    """Run the first-record-per-uid stream over `source`; returns the emitted rows."""
     out = paths.table("first_records")
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(first_records(df, earlier_batches(spark, out, batch_id)), out, batch_id)
-
-    rows = source.select("uid", "received_at", *ROW_ID)
-    run_available(rows.writeStream.foreachBatch(batch), paths)
-    return written(spark, out, rows.schema).drop("batch_id")
+    order = F.struct("received_at", *ROW_ID)
+    firsts = (
+        source.withColumn("batch_time", F.current_timestamp())
+        .groupBy("uid").agg(F.min(order).alias("first"), F.min("batch_time").alias("met"))
+        .filter(F.col("met") == F.current_timestamp()).select("uid", "first.*")
+    )
+    run_available(firsts.writeStream.outputMode("update").foreachBatch(lambda df, n: write_batch(df, out, n)), paths)
+    return written(spark, out, firsts.schema).drop("batch_id")
 
 
 def stream_dedup_uid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,50 +190,57 @@ def stream_quarantine_invalid(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- continuous cleaning -----------------------------------------------------------
 
 def stream_key(rules: CleaningRules = DEFAULT_RULES):
-    """Stream dedup key: uid, or the flow hash for a record without one.
+    """Stream dedup key: uid, or the flow hash for a record without one; records without either share one key.
 
     A stream cannot look at the whole table before choosing one key for all
     rows, so each record uses the best key it has.
     """
     primary, fallback = rules.key_preference[0], rules.key_preference[1]
-    return F.coalesce(F.concat(F.lit("uid:"), F.col(primary)), F.concat(F.lit("flow:"), F.col(fallback)))
+    return F.coalesce(F.concat(F.lit("uid:"), F.col(primary)), F.concat(F.lit("flow:"), F.col(fallback)), F.lit("none"))
+
+
+def stream_types(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Typed and filled records with their dedup_key, and the reason `critical` where a critical field is missing."""
+    typed = typed_stream(raw, rules).withColumn("dedup_key", stream_key(rules))
+    return typed.withColumn("reason", F.when(missing.missing_critical(typed, rules), F.lit("critical")))
+
+
+def clean_batch(df: DataFrame, batch_id: int, paths: StreamPaths, rules: CleaningRules = DEFAULT_RULES) -> None:
+    """Deduplicate, validate and fold one micro-batch of `stream_types` rows into the clean and quarantine tables.
+
+    The first record of each key (in file and line order) wins unless an earlier
+    batch already saw that key, even if its record failed a later rule. The keys
+    seen are kept in a small table of their own.
+    """
+    keys_path, order = paths.table("keys"), list(rules.order_columns)
+    df.persist()
+    ok = df.filter(F.col("reason").isNull())
+    first = F.min(F.struct(*[F.col(c) for c in order])).alias("_f")
+    new = ok.groupBy("dedup_key").agg(first).select("dedup_key", *[F.col(f"_f.{c}") for c in order])
+    seen = earlier_batches(df.sparkSession, keys_path, batch_id)
+    if seen is not None:
+        new = new.join(seen.select("dedup_key"), "dedup_key", "left_anti")
+    flagged = ok.join(new.select(*order).withColumn("_first", F.lit(True)), order, "left")
+    flagged = flagged.withColumn("_copy", F.row_number().over(Window.partitionBy(*order).orderBy(order[-1])))
+    reason = F.when(F.col("_first").isNull() | (F.col("_copy") > 1), F.lit("duplicate")).otherwise(failed_rule(flagged, rules))
+    labelled = flagged.withColumn("reason", reason).drop("_first", "_copy")
+    clean = labelled.filter(F.col("reason").isNull()).drop("reason")
+    write_batch(standardize.standardize(clean), paths.table("clean"), batch_id)
+    rejected = labelled.filter(F.col("reason").isNotNull()).unionByName(df.filter(F.col("reason").isNotNull()))
+    write_batch(rejected, paths.table("quarantine"), batch_id)
+    write_batch(new.select("dedup_key"), keys_path, batch_id)
+    df.unpersist()
 
 
 def clean_stream(spark: SparkSession, source: DataFrame, paths: StreamPaths,
                  rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Clean arriving records: type, fill, drop duplicates across batches, validate, fold.
 
-    Per batch, the first record of each key (in file and line order) wins
-    unless an earlier batch already saw that key; the keys seen are kept in a
-    small table of their own. Failing rows go to the quarantine with their rule.
+    Failing rows go to the quarantine table with their rule.
     """
-    clean_path, quarantine_path, keys_path = paths.table("clean"), paths.table("quarantine"), paths.table("keys")
-    order = list(rules.order_columns)
-    typed = typed_stream(source, rules).withColumn("dedup_key", stream_key(rules))
-    routed = typed.withColumn("reason", F.when(missing.missing_critical(typed, rules), F.lit("critical")))
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        ok = df.filter(F.col("reason").isNull())
-        first = F.min(F.struct(*[F.col(c) for c in order])).alias("_f")
-        winners = ok.groupBy("dedup_key").agg(first).select("dedup_key", *[F.col(f"_f.{c}") for c in order])
-        seen = earlier_batches(spark, keys_path, batch_id)
-        new = winners if seen is None else winners.join(seen.select("dedup_key"), "dedup_key", "left_anti")
-        flagged = ok.join(new.select(*order).withColumn("_first", F.lit(True)), order, "left")
-        copy_no = F.row_number().over(Window.partitionBy(*order).orderBy(order[-1]))
-        flagged = flagged.withColumn("_copy", copy_no)
-        reason = F.when(F.col("_first").isNull() | (F.col("_copy") > 1), F.lit("duplicate")).otherwise(
-            failed_rule(flagged, rules))
-        labelled = flagged.withColumn("reason", reason).drop("_first", "_copy")
-        write_batch(labelled.filter(F.col("reason").isNull()).drop("reason").transform(standardize.standardize),
-                    clean_path, batch_id)
-        rejected = labelled.filter(F.col("reason").isNotNull()).unionByName(df.filter(F.col("reason").isNotNull()))
-        write_batch(rejected, quarantine_path, batch_id)
-        write_batch(winners.select("dedup_key"), keys_path, batch_id)
-        df.unpersist()
-
-    run_available(routed.writeStream.foreachBatch(batch), paths)
-    return written(spark, clean_path, standardize.standardize(typed).schema)
+    typed = stream_types(source, rules)
+    run_available(typed.writeStream.foreachBatch(lambda df, n: clean_batch(df, n, paths, rules)), paths)
+    return written(spark, paths.table("clean"), standardize.standardize(typed.drop("reason")).schema)
 
 
 def stream_clean_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,6 +252,13 @@ def stream_clean_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- landing folder ----------------------------------------------------------------
 
+def arrived_rows(df: DataFrame, path: str) -> DataFrame:
+    """The data rows of a micro-batch of files, as text; bad files are left out whole. Its numbered lines go to `path`."""
+    lines = materialise(number_lines(df), path)
+    listing = lines.groupBy("file_name").agg(F.max("file_size").alias("size_bytes"))
+    return landing.scan(lines.drop("file_size"), listing)
+
+
 def ingest_folder(spark: SparkSession, folder: str, paths: StreamPaths) -> DataFrame:
     """Ingest CSV files as they land, each file once, into the raw text table.
 
@@ -258,45 +266,25 @@ def ingest_folder(spark: SparkSession, folder: str, paths: StreamPaths) -> DataF
     whole by the same checks as the batch scan.
     """
     raw = paths.table("raw")
-    lines = stream_folder_lines(spark, folder)
-    schemas: list[StructType] = []
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        listing = df.groupBy("file_name").agg(F.max("file_size").alias("size_bytes"))
-        rows = landing.scan(df.select("file_name", "line_no", "line"), listing)
-        schemas.append(rows.schema)
-        write_batch(rows, raw, batch_id)
-        df.unpersist()
+        write_batch(arrived_rows(df, paths.table(f"lines/{batch_id}")), raw, batch_id)
 
-    run_available(lines.writeStream.foreachBatch(batch), paths)
-    return written(spark, raw, schemas[-1] if schemas else None).drop("batch_id")
+    run_available(stream_folder_lines(spark, folder).writeStream.foreachBatch(batch), paths)
+    return written(spark, raw, RAW_ROWS).drop("batch_id")
 
 
 def clean_new_files(spark: SparkSession, folder: str, paths: StreamPaths) -> DataFrame:
     """Clean only files not processed before and append their rows to the cleaned output.
 
-    The file source's checkpoint remembers processed files across restarts.
-    Each batch of new files is loaded and cleaned (its run folder is named by
-    batch, so a replay rewrites the same folder), and rows whose dedup key an
-    earlier batch already kept are dropped before the append.
+    The file source's checkpoint remembers processed files across restarts. Types
+    and dedup keys don't depend on a batch's rows, and keys are remembered, so
+    files that land one by one in order of name give the same rows as together.
     """
-    out = paths.table("cleaned")
-    lines = stream_folder_lines(spark, folder)
-
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        listing = df.groupBy("file_name").agg(F.max("file_size").alias("size_bytes"))
-        batch_dir = paths.table(f"batches/{batch_id}")
-        raw = materialise(landing.scan(df.select("file_name", "line_no", "line"), listing), f"{batch_dir}/raw")
-        run = run_cleaning(raw, path=batch_dir, keep_key_value=True)
-        kept = run.kept
-        prior = earlier_batches(spark, out, batch_id)
-        if prior is not None:
-            kept = kept.join(prior.select("key_value").filter(F.col("key_value").isNotNull()), "key_value",
-                             "left_anti")
-        write_batch(kept, out, batch_id)
-        df.unpersist()
+        raw = materialise(arrived_rows(df, paths.table(f"lines/{batch_id}")), paths.table(f"rows/{batch_id}"))
+        clean_batch(stream_types(raw), batch_id, paths)
 
-    run_available(lines.writeStream.foreachBatch(batch), paths)
-    return spark.read.parquet(out).drop("batch_id")
+    run_available(stream_folder_lines(spark, folder).writeStream.foreachBatch(batch), paths)
+    typed = stream_types(spark.createDataFrame([], RAW_ROWS)).drop("reason")
+    return written(spark, paths.table("clean"), standardize.standardize(typed).schema).drop("batch_id", "dedup_key")

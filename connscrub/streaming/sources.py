@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -27,33 +28,46 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def stream_folder_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New top-level *.csv files of a folder as (file_name, line_no, line, file_size).
+def text_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Lines of the top-level, visible *.csv files of a folder, with the split of the file each comes from.
 
-    Each file arrives whole (one row per file, split into lines in the same
-    task), so its header and its data lines are always in the same micro-batch.
-    Spark's file source skips names starting with '_' or '.', and does not recurse.
+    Returns (file_name, file_size, split_start, line). Paths come percent-encoded;
+    a plus sign in one stands for itself, not for a space.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true").option("pathGlobFilter", "*.csv")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(folder).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
+    lines = reader.format("text").option("lineSep", "\n").option("pathGlobFilter", "*.csv").load(folder)
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+    return lines.select(
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),
-        F.col("value"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line"),
     )
-    return whole_files_to_lines(files)
 
 
-def whole_files_to_lines(files: DataFrame) -> DataFrame:
-    """(file_name, file_size, value) whole-file rows to (file_name, line_no, line, file_size).
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, line, file_size) from the lines of whole files with their splits.
 
-    Each line ends with a newline, so the empty piece after the last one is not a line.
+    Lines are numbered within their split, then shifted by the lines of the
+    splits before it, so a file of any size is read by many tasks.
     """
-    pieces = F.split("value", "\n")
-    parts = files.select(
-        "file_name", "file_size", F.size(pieces).alias("_n"), F.posexplode(pieces).alias("pos", "line")
-    )
-    return parts.filter(~((F.col("pos") == F.col("_n") - 1) & (F.col("line") == ""))).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line", "file_size"
-    )
+    split = ["file_name", "split_start"]
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
+    before = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = lines.groupBy(*split).agg(F.count("*").alias("_n")).select(
+        *split, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_shift"))
+    within = F.row_number().over(Window.partitionBy(*split).orderBy("_place"))
+    return placed.withColumn("_within", within).join(shifts, split).select(
+        "file_name", (F.col("_shift") + F.col("_within")).alias("line_no"), "line", "file_size")
+
+
+def stream_folder_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of new top-level *.csv files of a folder, for `number_lines` to number in each micro-batch.
+
+    A file is never divided between micro-batches, so its header and its data
+    lines always come together. Spark's file source skips names starting with
+    '_' or '.', and does not recurse.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return text_lines(reader, folder)

@@ -30,7 +30,7 @@ def brute_force(lines_rows, listing_rows):
             text[0] = text[0].lstrip("\ufeff")
         reason = None
         if body:
-            if sum(line.count('"') for line in text) % 2:
+            if any(line.count('"') % 2 for line in text):
                 reason = "unclosed_quote"
             else:
                 widths = [len(next(csv.reader(io.StringIO(line)))) if line else 1 for line in text]

@@ -96,15 +96,25 @@ def test_dedup_full_row_uses_logged_fields_only(spark):
 def test_upsert_is_idempotent(spark, scratch):
     folder = data_dir("sf0.01")
     target = f"{scratch}/target"
-    read_table(spark, folder, "conn_records").write.parquet(target)
+    exports.write_version(read_table(spark, folder, "conn_records"), target)
     updates = read_table(spark, folder, "conn_partial")
     once = row_multiset(exports.merge_by_uid(spark, target, updates).collect())
     twice = row_multiset(exports.merge_by_uid(spark, target, updates).collect())
     assert once == twice
-    merged = spark.read.parquet(target)
+    merged = exports.read_current(spark, target)
     assert merged.filter("uid IS NOT NULL").groupBy("uid").count().filter("count > 1").count() == 0
 
 
+def test_a_broken_write_leaves_the_table_as_it_was(spark, scratch):
+    target = f"{scratch}/target"
+    exports.write_version(spark.range(5), target)
+    failing = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("broken off"))).alias("id"))
+    with pytest.raises(Exception, match="broken off"):
+        exports.write_version(failing, target)
+    assert exports.read_current(spark, target).count() == 5
+    assert exports.write_version(spark.range(7), target).count() == 7
+
+
 def test_cleaning_plan_shuffles_full_rows_once(spark):
     from connscrub.plans.cleaning import label_outcomes
     raw = read_table(spark, data_dir("sf0.001"), "conn_records")

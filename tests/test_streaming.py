@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from connscrub.plans import jobs, landing as landing_jobs
 from connscrub.plans.cleaning import run_cleaning
 from connscrub.sources import landing
+from connscrub.sources.folder import read_folder_lines
 from connscrub.sources.tables import read_table
 from connscrub.streaming import jobs as sj
-from connscrub.streaming.sources import stream_folder_lines, stream_parquet
+from connscrub.streaming.sources import number_lines, stream_folder_lines, stream_parquet
 from tests.compare import row_multiset
 from tests.conftest import data_dir
 
@@ -102,7 +103,7 @@ def test_folder_lines_stream_numbers_lines(spark, scratch):
     with open(os.path.join(folder, "x.csv"), "w", encoding="utf-8", newline="") as fh:
         fh.write("a,b\r\n1,2\r\n\r\n3,4\r\n")
     out = []
-    q = (stream_folder_lines(spark, folder).writeStream.foreachBatch(lambda df, _: out.extend(df.collect()))
+    q = (stream_folder_lines(spark, folder).writeStream.foreachBatch(lambda df, _: out.extend(number_lines(df).collect()))
          .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert [(r["line_no"], r["line"]) for r in sorted(out, key=lambda r: r["line_no"])] == [
@@ -121,3 +122,48 @@ def test_either_output_of_a_stream_may_be_empty(spark, scratch):
         counts = (rows.count(), 0) if name == "valid" else (0, rows.count())
         assert (clean.count(), quarantine.count()) == counts and max(counts) > 0
         assert "proto" in clean.columns and "reason" in quarantine.columns
+
+
+def connection(uid, src="10.0.0.1", port="80", flow=""):
+    return f"{uid},{flow},{src},10.0.1.1,tcp,1000,{port}\n"
+
+
+# Connections made up for the test: one without a uid, a first record that fails, a port that is no number.
+ARRIVALS = {
+    "a b+1%é.csv": connection("U1") + connection("U2", src="999.1.1.1") + connection("", flow="F1") + connection(""),
+    "b.csv": connection("U1") + connection("U2") + connection("", flow="F1") + connection("") + connection("U3", port="abc"),
+    "c.csv": connection("U3") + connection("U4"),
+    "d.csv": "\"open," + connection("U5") + "\"again," + connection("U6"),
+}
+
+
+def test_new_files_give_the_same_rows_one_by_one_or_together(spark, scratch):
+    def land(folder, names):
+        os.makedirs(folder, exist_ok=True)
+        for n in names:
+            with open(os.path.join(folder, n), "w", encoding="utf-8", newline="") as fh:
+                fh.write("uid,community_id,src_ip_zeek,dest_ip_zeek,proto,src_port_zeek,dest_port_zeek\n" + ARRIVALS[n])
+
+    one, all_ = os.path.join(scratch, "one"), os.path.join(scratch, "all")
+    for name in ("d.csv", *sorted(ARRIVALS)[:3]):
+        land(one, [name])
+        got = sj.clean_new_files(spark, one, sj.StreamPaths(os.path.join(scratch, "one-job")))
+        assert name != "d.csv" or (got.count() == 0 and "proto" in got.columns)
+    land(all_, ARRIVALS)
+    together = sj.clean_new_files(spark, all_, sj.StreamPaths(os.path.join(scratch, "all-job")))
+    assert row_multiset(got.collect()) == row_multiset(together.select(*got.columns).collect())
+    rows = {(r.file_name, r.line_no) for r in got.collect()}
+    assert {(f, n) for f, n in rows if f != "b.csv"} == {("a b+1%é.csv", 2), ("a b+1%é.csv", 4), ("a b+1%é.csv", 5), ("c.csv", 3)}
+
+
+def test_large_files_keep_their_line_numbers(spark, scratch):
+    folder = os.path.join(scratch, "large")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "x.csv"), "w", encoding="utf-8") as fh:
+        fh.write("".join(f"{i}\n" for i in range(1, 20_001)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = read_folder_lines(spark, folder)
+        assert lines.filter("line_no = int(line)").count() == lines.count() == 20_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
