@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscrub.config import NUMERIC_COLUMNS
+from connscrub.config import DEFAULT_RULES, NUMERIC_COLUMNS
 from connscrub.operators import coerce, profile
 from connscrub.plans.cleaning import CleaningRun, run_cleaning
 from connscrub.session import new_run_dir
@@ -29,26 +29,19 @@ def sink_size_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return output_size_mib(spark, path).withColumn("path", F.lit(path))
 
 
-def _report(df: DataFrame, report: str, item: Column, metric: str, value: Column) -> DataFrame:
-    return df.select(
-        F.lit(report).alias("report"), item.cast("string").alias("item"),
-        F.lit(metric).alias("metric"), value.cast("double").alias("value"),
-    )
-
-
 def _melt(df: DataFrame, report: str, item: str, metrics: list[str]) -> DataFrame:
-    parts = [_report(df, report, F.col(item), m, F.col(m)) for m in metrics]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per row and metric, from a single pass over `df`."""
+    values = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
+    return df.select(F.lit(report).alias("report"), F.col(item).cast("string").alias("item"),
+                     F.explode(F.array(*values)).alias("m")).select("report", "item", "m.*")
 
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every report of one cleaning run as (report, item, metric, value) rows.
 
     Shapes and retention, null profiles before and after, stage drops, the dedup
-    key, dropped constant columns, label and protocol counts, unknown labels,
+    key, dropped constant columns, column types before and after, label, protocol
+    and connection state counts, unknown labels, the commonest invalid addresses,
     twin agreement, numeric summaries and time coverage of the cleaned table.
     """
     raw = read_table(spark, tables_dir, CONN_RECORDS)
@@ -73,6 +66,9 @@ def build_report(raw: DataFrame, run: CleaningRun) -> DataFrame:
               ["attack_pct"]),
         _melt(profile.unknown_labels(tok), "unknown_labels", "value", ["n"]),
         _melt(profile.value_counts(kept, "proto"), "protocols", "value", ["n"]),
+        _melt(profile.value_counts(kept, "conn_state"), "connection_states", "value", ["n"]),
+        *(_melt(profile.top_counts(run.rows.filter(F.col("outcome") == outcome), c, 10), f"invalid_{outcome}", c, ["n", "rank"])
+          for outcome, c in zip(("source_ip", "dest_ip"), DEFAULT_RULES.ip_columns, strict=True)),
         _melt(profile.top_counts(kept, "label_tactic", 10), "top_tactics", "label_tactic", ["n", "rank"]),
         _melt(profile.column_match_rate(run.clean), "twin_match", "column_name", ["match_rate"]),
         _melt(profile.numeric_summary(kept, ["ts", *NUMERIC_COLUMNS]), "numeric_summary", "column_name",
@@ -85,6 +81,8 @@ def build_report(raw: DataFrame, run: CleaningRun) -> DataFrame:
     spark = raw.sparkSession
     facts = [("dedup_key", run.dedup_key, "chosen", 1.0)] + [
         ("constant_columns", c, "dropped", 1.0) for c in run.dropped_columns
+    ] + [
+        (report, c, kind, 1.0) for report, df in (("types_raw", raw), ("types_clean", run.clean)) for c, kind in df.dtypes
     ]
     parts.append(spark.createDataFrame(facts, "report string, item string, metric string, value double"))
     out = parts[0]

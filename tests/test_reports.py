@@ -9,6 +9,8 @@ from connscrub.config import NUMERIC_COLUMNS
 from connscrub.functions.text import strip_ws
 from connscrub.operators import coerce, missing
 from connscrub.plans import jobs, reports
+from connscrub.plans.cleaning import run_cleaning
+from connscrub.sources.csv_sink import read_csv_text, write_csv
 from connscrub.sources.tables import read_table
 from tests.compare import row_multiset
 from tests.conftest import data_dir
@@ -115,3 +117,24 @@ def test_cleaning_until_stable_takes_one_file_of_one_protocol(spark, folder):
 def test_reports_read_only_the_columns_they_need(spark, folder):
     plan = jobs.file_quality(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "history" not in plan and "label_technique" not in plan
+
+
+def test_one_surviving_row_can_be_written_as_csv(spark, scratch):
+    raw = read_table(spark, data_dir("sf0.001"), "conn_records")
+    run = run_cleaning(raw)
+    first = run.kept.select("file_name", "line_no").orderBy("file_name", "line_no").limit(1)
+    single = run_cleaning(raw.join(first, ["file_name", "line_no"], "left_semi").select(*raw.columns))
+    assert single.clean.columns == []
+    write_csv(single.storable, f"{scratch}/out")
+    assert read_csv_text(spark, f"{scratch}/out").count() == 1
+
+
+def test_report_names_types_states_and_invalid_addresses(spark, folder):
+    report = reports.cleaning_report(spark, folder).collect()
+    items = {(r.report, r.item, r.metric): r.value for r in report}
+    assert items["types_raw", "orig_bytes", "string"] == items["types_clean", "orig_bytes", "double"] == 1
+    clean = jobs.clean_flows(spark, folder)
+    states = {r[0]: r[1] for r in clean.groupBy("conn_state").count().collect()}
+    assert {r.item: r.value for r in report if r.report == "connection_states"} == states
+    bad = jobs.rejection_reasons(spark, folder).filter("outcome = 'source_ip'").count()
+    assert 0 < sum(r.value for r in report if (r.report, r.metric) == ("invalid_source_ip", "n")) <= bad
