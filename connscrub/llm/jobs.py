@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,5 +77,17 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's place in token sequences of 2048; the tokenizer lies in `tokenizer_dir` or else in TOKENIZER_DIR."""
-    return packing.pack(read_table(spark, tables_dir, "documents"), packing.read_vocabulary(tokenizer_dir))
+    """Every document's place in token sequences of 2048; the tokenizer lies in `tokenizer_dir` or else in TOKENIZER_DIR.
+
+    `ids_crc32` is the checksum of a piece's token ids as little-endian 32-bit numbers.
+    """
+    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            tokens, ends = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()
+            crc = [zlib.crc32(tokens[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+            at = batch.schema.get_field_index("ids")
+            yield batch.set_column(at, "ids_crc32", pa.array(crc, pa.int64()))
+
+    return packing.pack(read_table(spark, tables_dir, "documents"), packing.read_vocabulary(tokenizer_dir)).mapInArrow(
+        checksums, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")

@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import json
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,7 +41,7 @@ def load_encoding(vocabulary: bytes) -> tiktoken.Encoding:
 
 
 def pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int = 0) -> DataFrame:
-    """Cut documents into pieces of at most `capacity` tokens: (doc_id, piece, start, length, ids_crc32).
+    """Cut documents into pieces of at most `capacity` tokens: (doc_id, piece, start, length, ids).
 
     A document is its text's token ids and `end_id`. Only longer ones are cut,
     into full pieces; the first piece may be shorter.
@@ -52,21 +51,23 @@ def pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int = 0) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(shared.value)
         for part, texts in blocks(batches):
-            rows = []
+            rows, tokens = [], []
             for i, text in enumerate(texts):
-                ids = np.append(encode(encoding, text.decode()), end_id).astype("<u4")
+                ids = np.append(encode(encoding, text.decode()), end_id).astype(np.int32)
+                tokens.append(ids)
                 start, length = 0, len(ids) % capacity or min(capacity, len(ids))
                 while start < len(ids):
-                    rows.append((i, start, length, zlib.crc32(ids[start:start + length].tobytes())))
+                    rows.append((i, start, length))
                     start, length = start + length, capacity
-            of, start, length, crc = map(np.array, zip(*rows, strict=True))
+            of, start, length = map(np.array, zip(*rows, strict=True))
             nth = np.arange(len(of)) - np.searchsorted(of, of)
+            ids = pa.ListArray.from_arrays(np.r_[0, np.cumsum(length)].astype(np.int32), np.concatenate(tokens))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(of)), *map(pa.array, (nth.astype(np.int32), start, length, crc))],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                [part.column("doc_id").take(pa.array(of)), *map(pa.array, (nth.astype(np.int32), start, length)), ids],
+                names=["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        run, "doc_id long, piece int, start long, length long, ids array<int>")
 
 
 def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
@@ -210,11 +211,11 @@ def places(plan: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int,
 
 
 def pack(docs: DataFrame, vocabulary: bytes, capacity: int = 2048) -> DataFrame:
-    """Give every document a place in sequences of at most `capacity` tokens.
+    """Give every document's tokens a place in sequences of at most `capacity` tokens.
 
     Returns one row per piece: doc_id, piece (0, 1, ...), start and length (in
-    the document's ids), ids_crc32, sequence_id and offset (the place in the
-    sequence, without gaps). Null texts are empty: such a document is its end
+    the document's ids), ids (the piece's token ids), sequence_id and offset (the
+    place in the sequence, without gaps). A sequence is the ids of its pieces by offset. Null texts are empty: such a document is its end
     token alone. Rows that repeat are packed like any others.
     """
     spark = docs.sparkSession
@@ -227,7 +228,7 @@ def pack(docs: DataFrame, vocabulary: bytes, capacity: int = 2048) -> DataFrame:
     mine = (F.col("length") == F.col("_length")) & F.col("_number").between(F.col("_first"), F.col("_until") - 1)
     nth = F.col("_number") - F.col("_first")
     return numbered(cut, "length", "_number").join(F.broadcast(plan), mine).select(
-        "doc_id", "piece", "start", "length", "ids_crc32",
+        "doc_id", "piece", "start", "length", "ids",
         (F.col("_sequence") + F.floor(nth / F.col("_each"))).alias("sequence_id"),
         (F.col("_offset") + nth % F.col("_each") * F.col("length")).alias("offset"))
 

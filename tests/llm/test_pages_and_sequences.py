@@ -5,12 +5,12 @@ import gzip
 import hashlib
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
 import corpus_pipeline
-from connscrub.llm import extraction, packing, url_filter, warc
+from connscrub.llm import extraction, jobs, packing, url_filter, warc
 from tests.llm.odd import documents, prose, texts
 
 PAGES = "page_id long, url string, html string, text string, host string"
@@ -96,7 +96,7 @@ def test_every_token_has_one_place(spark):
     got = packing.pack(documents(spark, rows), packing.read_vocabulary(), 256).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in got:
-        assert r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start:r.start + r.length].tobytes())
+        assert r.ids == ids[r.doc_id][r.start:r.start + r.length].tolist()
         by_doc[r.doc_id].append((r.piece, r.start, r.length))
         by_sequence[r.sequence_id].append((r.offset, r.length))
     for i, parts in by_doc.items():
@@ -109,6 +109,15 @@ def test_every_token_has_one_place(spark):
     assert set(by_doc) == set(ids)
 
 
+def test_checksums_are_those_of_the_packed_ids(spark, scratch):
+    docs = documents(spark)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    place = ["doc_id", "piece", "start", "length"]
+    packed = packing.pack(docs, packing.read_vocabulary()).select(*place, "ids").collect()
+    got = jobs.pack_documents(spark, scratch).select(*place, "ids_crc32").collect()
+    assert Counter(map(tuple, got)) == Counter((*r[:4], zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in packed)
+
+
 def test_bin_completion_beats_best_fit_where_that_wastes_space():
     counts = np.bincount([6, 5, 5, 4, 3, 3, 2, 2], minlength=11)  # 30 tokens fit three sequences of 10
     assert sum(n for _, n in packing.complete_bins(counts, 10)) == 3
