@@ -13,13 +13,15 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from connscrub.llm.skew import deal, numbered
 from connscrub.llm.words import blocks
@@ -49,11 +51,11 @@ def pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int = 0) -
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(shared.value)
+        encode = encoder(shared.value)
         for part, texts in blocks(batches):
             rows, tokens = [], []
             for i, text in enumerate(texts):
-                ids = np.append(encode(encoding, text.decode()), end_id).astype(np.int32)
+                ids = np.append(encode(text.decode()), end_id).astype(np.int32)
                 tokens.append(ids)
                 start, length = 0, len(ids) % capacity or min(capacity, len(ids))
                 while start < len(ids):
@@ -70,8 +72,21 @@ def pieces(docs: DataFrame, vocabulary: bytes, capacity: int, end_id: int = 0) -
         run, "doc_id long, piece int, start long, length long, ids array<int>")
 
 
-def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    return encoding.encode_to_numpy(text, allowed_special="all")
+def encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
+    """A function from a text to its token ids.
+
+    The fast encoder gives up on texts with a run of about a million white-space
+    characters. The vocabulary's own library, loaded for the first of them, encodes these.
+    """
+    fast, own = load_encoding(vocabulary), cache(lambda: Tokenizer.from_buffer(vocabulary))
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(own().encode(text, add_special_tokens=False).ids)
+
+    return encode
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:

@@ -91,7 +91,7 @@ def test_every_token_has_one_place(spark):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    rows = [(i, t) for i, (_, t) in enumerate([*texts(), (0, "<|endoftext|> it's  12\n\n x")])]
+    rows = [(i, t) for i, (_, t) in enumerate([*texts(), (0, "<|endoftext|> it's  12\n\n x"), (0, "a" + " " * 2_000_000 + "b")])]
     ids = {i: np.array([*Tokenizer.from_file(path).encode(t or "", add_special_tokens=False).ids, 0], "<u4") for i, t in rows}
     got = packing.pack(documents(spark, rows), packing.read_vocabulary(), 256).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
