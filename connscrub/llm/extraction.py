@@ -35,6 +35,8 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fon
 # A new one of these ends an open one of the same kind.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 CONTAINERS = frozenset("body div article section main td center".split())
+# What a container's text counts for the one around it: siblings with a ninth of its text or more make the parent win.
+PARENT_SHARE = 0.9
 # Never part of the main text.
 DROPPED_TAGS = frozenset("nav header footer aside form button select menu dialog object audio video canvas head".split())
 DROPPED_NAMES = frozenset("""ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs byline comment
@@ -94,10 +96,19 @@ def main_blocks(html: str) -> list[tuple[str, str, int]]:
 
 
 def best_path(blocks: list[tuple[str, str, int]]) -> str | None:
-    """The container with the most text outside of links, or the article or main element around it; None without text."""
+    """The container with the most text outside of links, or the article or main element around it; None without text.
+
+    Text counts for the containers around its own too, a little less at each
+    level, so the common parent of an article's parts beats the longest part.
+    Nothing counts beyond an article or main element: that is whole in itself.
+    """
     score: dict[str, float] = defaultdict(float)
     for path, text, linked in blocks:
-        score[path] += max(0, len(text) - 2 * linked)
+        worth: float = max(0, len(text) - 2 * linked)
+        score[path] += worth
+        while path and path.rpartition(">")[2].split(".")[0] not in ("article", "main"):
+            path, worth = path.rpartition(">")[0], worth * PARENT_SHARE
+            score[path] += worth
     if not score:
         return None
     best = max(sorted(score), key=score.__getitem__)

@@ -39,6 +39,16 @@ def test_the_host_outvotes_a_page_with_a_long_box(spark):
     assert extraction.extract_text(pages(spark, [])).isEmpty()
 
 
+def test_an_article_in_sibling_sections_is_whole():
+    page = """<body><div class="page"><div class="content"><section class="intro"><p>{}</p></section><section class="body"><p>{}</p></section></div>
+        <div class="tags">x y</div></div></body>"""
+    intro, body = prose(1, 60), prose(2, 200)
+    blocks = extraction.main_blocks(page.format(intro, body))
+    assert extraction.within(blocks, extraction.best_path(blocks)) == [intro, body]
+    blocks = extraction.main_blocks(f"<body><article><div><p>{body}</div></article><div class=more><p>{intro}</div></body>")
+    assert extraction.within(blocks, extraction.best_path(blocks)) == [body]
+
+
 # WARC
 
 def test_archives_give_back_every_payload(spark, scratch):
