@@ -44,11 +44,65 @@ DROPPED_NAMES = frozenset("""ad ads advert advertisement adverts advertising ale
     nav navbar navigation newsletter notice notification outbrain pager pagination popup promo promotion related replies reply
     search share sharing sidebar signup social sponsor sponsored subscribe subscription taboola toolbar widget""".split())
 
+# These say where a part of the page stands or how it is laid out, not what it is: `comments-area` are comments.
+LAYOUT_WORDS = frozenset("""area bar block bottom box buttons container inner items left links list posts primary right secondary section
+    top wrap wrapper""".split())
+# `has-sidebar` and `no-comments` describe what an element contains, not the element.
+ABOUT_CONTENT = frozenset("has no with without".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+def named_as_dropped(name: str) -> bool:
+    """Whether a class, id or role is on the list of dropped names, whole or by its last part that isn't about layout."""
+    if name in DROPPED_NAMES:
+        return True
+    parts = [p for p in re.split(r"[-_:]|\d+(?:x\d+)?", name) if p]
+    if not ABOUT_CONTENT.isdisjoint(parts):
+        return False
+    return next((p for p in reversed(parts) if p not in LAYOUT_WORDS), "") in DROPPED_NAMES
+
+
+def without_named(found: list[tuple[tuple[str, str, int], tuple[int, ...]]], named: list[bool], articles: list[bool]) -> list[tuple[str, str, int]]:
+    """Leave out the blocks in elements with a dropped name, unless such an element holds the page's article or most of its text.
+
+    Every block comes with the numbers of the named, article and main elements
+    around it. The page's article is the longest such element, if it is longer
+    than all text outside of named elements. Only a page without any is judged by
+    where most of its text is, so that many comments don't displace an article.
+    """
+    outside, total = 0, 0
+    inside: dict[int, int] = defaultdict(int)
+    held: dict[int, int] = defaultdict(int)
+    around: dict[int, tuple[int, ...]] = {}
+    for (_, text, linked), marks in found:
+        size = max(0, len(text) - linked)
+        total += size
+        outside += size * (not any(named[m] for m in marks))
+        own = True  # no named element lies between the article and the block
+        for i in range(len(marks) - 1, -1, -1):
+            m = marks[i]
+            inside[m] += size
+            if articles[m] and own:
+                held[m] += size
+                around[m] = marks[:i + 1]
+            own = own and not named[m]
+    kept: set[int] = set()
+    if held:
+        longest = max(held, key=held.__getitem__)
+        if held[longest] > outside:
+            kept.update(around[longest])
+    else:
+        kept.update(m for m, size in inside.items() if 2 * size > total)
+    return [block for block, marks in found if all(m in kept or not named[m] for m in marks)]
+
 
 def main_blocks(html: str) -> list[tuple[str, str, int]]:
     """The blocks of a page outside of what is never main text: (path of the nearest container, text, characters in links)."""
-    out: list[tuple[str, str, int]] = []
-    stack = [("", "", False)]  # tag, container path, dropped
+    out: list[tuple[tuple[str, str, int], tuple[int, ...]]] = []
+    none: tuple[int, ...] = ()
+    stack = [("", "", False, none)]  # tag, container path, dropped, numbers of the marked elements around
+    named: list[bool] = []  # by number: whether the element has a dropped name, and whether it is an article or main element
+    articles: list[bool] = []
     held: list[str] = []
     linked, links, at = 0, 0, 0
 
@@ -56,7 +110,7 @@ def main_blocks(html: str) -> list[tuple[str, str, int]]:
         nonlocal linked
         text = " ".join(unescape("".join(held)).split())
         if text:
-            out.append((stack[-1][1], text, linked))
+            out.append(((stack[-1][1], text, linked), stack[-1][3]))
         held.clear()
         linked = 0
 
@@ -81,18 +135,22 @@ def main_blocks(html: str) -> list[tuple[str, str, int]]:
             continue
         if tag in SELF_CLOSING and opened and not any(s[0] in CONTAINERS or s[0] in ("ul", "ol", "table") for s in stack[opened + 1:]):
             del stack[opened:]
-        _, path, dropped = stack[-1]
+        _, path, dropped, marks = stack[-1]
         names = [m[2] or m[3] or m[4] or "" for m in LABEL.finditer(token["attributes"])] if token["attributes"] else []
-        parts = {p for n in names for word in n.lower().split() for p in (word, *re.split(r"[-_:]|\d+", word))}
-        dropped = dropped or tag in DROPPED_TAGS or (tag != "body" and not parts.isdisjoint(DROPPED_NAMES))
+        dropped = dropped or tag in DROPPED_TAGS
+        by_name = tag != "body" and tag not in HEADINGS and any(named_as_dropped(word) for n in names for word in n.lower().split())
+        if by_name or tag in ("article", "main"):
+            marks = (*marks, len(named))
+            named.append(by_name)
+            articles.append(tag in ("article", "main"))
         if tag in CONTAINERS:
             kind = next((m[2] or m[3] or m[4] or "" for m in LABEL.finditer(token["attributes"]) if m[1].lower() == "class"), "")
             path += ">" + ".".join([tag, *sorted(re.sub(r"\d+", "0", kind.lower()).split())])
-        stack.append((tag, path, dropped))
+        stack.append((tag, path, dropped, marks))
     if not stack[-1][2]:
         held.append(html[at:])
     end_block()
-    return out
+    return without_named(out, named, articles) if any(named) else [block for block, _ in out]
 
 
 def best_path(blocks: list[tuple[str, str, int]]) -> str | None:

@@ -49,6 +49,21 @@ def test_an_article_in_sibling_sections_is_whole():
     assert extraction.within(blocks, extraction.best_path(blocks)) == [body]
 
 
+def test_names_drop_boxes_but_never_the_article():
+    def texts_of(html):
+        return [text for _, text, _ in extraction.main_blocks(html)]
+
+    story = prose(1, 100)
+    for open_tag in ("div class='content has-sidebar'", "article class='post no-comments'", "div class=sidebar", "div id=content-widget",
+                     "div class=widget><article", "article class=widget"):
+        page = f"<body><{open_tag}><h2 class='section-header'>Title</h2><p>{story}</p><div class='comments-area'>First!</div></div></body>"
+        assert texts_of(page) == ["Title", story], open_tag
+    boxes = "".join(f"<div class='{name}'>box</div>" for name in ("ad", "ad-300x250", "cookie-notice", "related-posts", "sidebar2", "x share"))
+    assert texts_of(f"<body>{boxes}<p>{story}</p><p class='search-engines'>kept</p></body>") == [story, "kept"]
+    comments = f"<div id=comments><article class=comment-body>{prose(2, 30)}</article><p>{story * 3}</p></div>"
+    assert texts_of(f"<body><div class=entry>{story}</div>{comments}</body>") == [story]
+
+
 # WARC
 
 def test_archives_give_back_every_payload(spark, scratch):
