@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscrub.llm import exact_dedup, extraction, mixing, near_dedup, packing, quality, sharding, toxicity, warc
+from connscrub.llm import exact_dedup, extraction, harmonic, mixing, near_dedup, packing, quality, sharding, toxicity, warc
 from connscrub.session import new_run_dir
 from connscrub.sources.tables import read_table
 
@@ -76,11 +76,8 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.regexp_extract("refers_to", number, 1).try_cast("long").alias("refers_to"), "problem")
 
 
-def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's place in token sequences of 2048; the tokenizer lies in `tokenizer_dir` or else in TOKENIZER_DIR.
-
-    `ids_crc32` is the checksum of a piece's token ids as little-endian 32-bit numbers.
-    """
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Replace token `ids` by `ids_crc32`, their checksum as little-endian 32-bit numbers."""
     def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("ids")
@@ -89,5 +86,15 @@ def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
             at = batch.schema.get_field_index("ids")
             yield batch.set_column(at, "ids_crc32", pa.array(crc, pa.int64()))
 
-    return packing.pack(read_table(spark, tables_dir, "documents"), packing.read_vocabulary(tokenizer_dir)).mapInArrow(
-        checksums, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+    schema = ", ".join("ids_crc32 long" if name == "ids" else f"{name} {kind}" for name, kind in pieces.dtypes)
+    return pieces.mapInArrow(checksums, schema)
+
+
+def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place in token sequences of 2048; the tokenizer lies in `tokenizer_dir` or else in TOKENIZER_DIR."""
+    return with_checksums(packing.pack(read_table(spark, tables_dir, "documents"), packing.read_vocabulary(tokenizer_dir)))
+
+
+def pack_with_cuts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's place in token sequences of 1024, cut where that saves padding; the tokenizer as for `pack_documents`."""
+    return with_checksums(harmonic.pack(read_table(spark, tables_dir, "documents"), packing.read_vocabulary(tokenizer_dir)))
