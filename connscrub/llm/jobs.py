@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscrub.llm import exact_dedup, extraction, harmonic, mixing, near_dedup, packing, quality, sharding, toxicity, warc
+from connscrub.llm import exact_dedup, extraction, harmonic, merkle, mixing, near_dedup, packing, quality, sharding, toxicity, warc
 from connscrub.session import new_run_dir
 from connscrub.sources.tables import read_table
 
@@ -98,3 +99,23 @@ def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
 def pack_with_cuts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's place in token sequences of 1024, cut where that saves padding; the tokenizer as for `pack_documents`."""
     return with_checksums(harmonic.pack(read_table(spark, tables_dir, "documents"), packing.read_vocabulary(tokenizer_dir)))
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in a Merkle tree over all languages, and whether its proof finds a change.
+
+    A third of the documents is checked with the capitals A to Z of its text made
+    small; those that hold any then fail against the root.
+    """
+    fields = ("doc_id", "source", "lang", "n_chars", "text")
+    docs = read_table(spark, tables_dir, "documents")
+    # lower() is much faster than translate(), and the same where all characters are ASCII.
+    ascii_only = F.octet_length("text") == F.char_length("text")
+    small = F.when(ascii_only, F.lower("text")).otherwise(F.translate("text", string.ascii_uppercase, string.ascii_lowercase))
+    changed = merkle.row_digest({c: small if c == "text" else F.col(c) for c in fields})
+    leaf = merkle.row_digest(fields)
+    held = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, changed).otherwise(leaf)
+    proved = merkle.prove(docs.select("doc_id", "lang", leaf.alias("leaf"), held.alias("held")), "lang", ["doc_id"], "leaf")
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"), merkle.fold("held").alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
