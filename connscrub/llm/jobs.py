@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import string
 import zlib
 from collections.abc import Iterator
@@ -10,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscrub.llm import exact_dedup, extraction, harmonic, merkle, mixing, near_dedup, packing, quality, sharding, toxicity, warc
-from connscrub.session import new_run_dir
+from connscrub.llm import exact_dedup, extraction, harmonic, merkle, mixing, near_dedup, packing, quality, sharding, toxicity, vector_codes, warc
+from connscrub.llm.skew import lookup
+from connscrub.session import materialise, new_run_dir
 from connscrub.sources.tables import read_table
 
 SHARDS = 40
@@ -119,3 +121,13 @@ def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return proved.select(
         "doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"), merkle.fold("held").alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of 16 entries for every embedding, its error, the error of all embeddings with its label, and the codebooks' digest."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "label", "embedding")
+    codes = vector_codes.encode(vectors)
+    rows = materialise(codes.rows, new_run_dir(spark, "codes"))
+    by_label = rows.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codes.codebooks.ravel().tolist())).encode()).hexdigest()
+    return lookup(rows, by_label, ["label"]).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
