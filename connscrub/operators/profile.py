@@ -16,6 +16,7 @@ from connscrub.config import DEFAULT_RULES, TWIN_COLUMNS, TWIN_PORT_COLUMNS, Cle
 from connscrub.functions.labels import is_attack_label, is_known_label
 from connscrub.functions.parse import parse_double
 from connscrub.operators.coerce import present
+from connscrub.operators.quantiles import exact_quantiles
 
 
 def _unpivot(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
@@ -154,32 +155,19 @@ def twin_mismatch_rows(df: DataFrame, twins: Sequence[str] = TWIN_COLUMNS,
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles (linear interpolation) and max.
-
-    Exact quartiles keep a value-count map per column; see approx_quartiles for
-    inputs whose columns have too many distinct values for one task.
-    """
+    """count, mean, sample std, min, exact quartiles (linear interpolation) and max of each column."""
     cols = present(df, columns)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c)
-        aggs += [
-            F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
-            F.min(x).alias(f"min{i}"), F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-            F.max(x).alias(f"max{i}"),
-        ]
-    agg = df.agg(*aggs)
+    measures = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    agg = df.agg(*[measure(F.col(c)).alias(f"{name}{i}") for i, c in enumerate(cols) for name, measure in measures.items()])
     structs = [
-        F.struct(
-            F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
-            F.col(f"mean{i}").cast("double").alias("mean"), F.col(f"sd{i}").cast("double").alias("std"),
-            F.col(f"min{i}").cast("double").alias("min"),
-            F.col(f"q{i}")[0].alias("q25"), F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
-            F.col(f"max{i}").cast("double").alias("max"),
-        )
+        F.struct(F.lit(c).alias("column_name"), *[
+            F.col(f"{name}{i}").cast("bigint" if name == "count" else "double").alias(name) for name in measures])
         for i, c in enumerate(cols)
     ]
-    return _unpivot(agg, structs)
+    quartiles = exact_quantiles(df, cols).withColumnRenamed("column_name", "_name")
+    return _unpivot(agg, structs).join(quartiles, F.col("column_name") == F.col("_name"), "left").select(
+        "column_name", "count", "mean", "std", "min",
+        *[F.col("quantiles")[i].alias(q) for i, q in enumerate(("q25", "q50", "q75"))], "max")
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
