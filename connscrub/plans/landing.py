@@ -17,34 +17,39 @@ from connscrub.sources.csv_sink import write_csv
 from connscrub.sources.tables import CSV_LINES, LOG_FILES, read_table
 
 
+def open_tables(spark: SparkSession, tables_dir: str) -> landing.Folder:
+    """The records and checked files of the landing folder."""
+    return landing.open_folder(*folder_tables(spark, tables_dir))
+
+
 def folder_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """The lines and listing tables of the landing folder."""
     return read_table(spark, tables_dir, CSV_LINES), read_table(spark, tables_dir, LOG_FILES)
 
 
 def csv_dir_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every data line of every loadable file, as text under the named columns."""
-    return landing.scan(*folder_tables(spark, tables_dir))
+    """Every record of every loadable file, as text under the named columns."""
+    return landing.scan(open_tables(spark, tables_dir))
 
 
 def csv_skip_bad_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loadable-looking CSV files that fail to parse, with the reason."""
-    return landing.bad_files(*folder_tables(spark, tables_dir))
+    return landing.bad_files(open_tables(spark, tables_dir))
 
 
 def csv_load_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed file with its load status, data rows and header width."""
-    return landing.load_manifest(*folder_tables(spark, tables_dir))
+    return landing.load_manifest(open_tables(spark, tables_dir))
 
 
 def csv_header_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct header layouts of the loaded files and how many files use each."""
-    return landing.header_variants(*folder_tables(spark, tables_dir))
+    return landing.header_variants(open_tables(spark, tables_dir))
 
 
 def csv_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each loaded file, the named columns its header lacks."""
-    return landing.schema_drift(*folder_tables(spark, tables_dir))
+    return landing.schema_drift(open_tables(spark, tables_dir))
 
 
 @dataclass
@@ -61,10 +66,9 @@ def clean_folder(lines: DataFrame, listing: DataFrame, path: str) -> LandingRun:
     `path/rows` (every row with its outcome) and `path/cleaned` (CSV parts
     with a header).
     """
-    spark = lines.sparkSession
-    landing.load_manifest(lines, listing).write.mode("overwrite").parquet(f"{path}/manifest")
-    manifest = spark.read.parquet(f"{path}/manifest")
-    scanned = landing.scan(lines, listing, manifest=manifest)
+    folder = landing.open_folder(lines, listing)
+    manifest = materialise(landing.load_manifest(folder), f"{path}/manifest")
+    scanned = landing.scan(folder)
     # Lay the rows out as connection records are: uid, then where they came from.
     lead = ["uid", "file_name", "line_no"]
     scanned = scanned.select(*lead, *[c for c in scanned.columns if c not in lead])

@@ -256,7 +256,7 @@ def arrived_rows(df: DataFrame, path: str) -> DataFrame:
     """The data rows of a micro-batch of files, as text; bad files are left out whole. Its numbered lines go to `path`."""
     lines = materialise(number_lines(df), path)
     listing = lines.groupBy("file_name").agg(F.max("file_size").alias("size_bytes"))
-    return landing.scan(lines.drop("file_size"), listing)
+    return landing.scan(landing.open_folder(lines.drop("file_size"), listing))
 
 
 def ingest_folder(spark: SparkSession, folder: str, paths: StreamPaths) -> DataFrame:

@@ -11,6 +11,7 @@ from connscrub.config import LOGGED_COLUMNS, NULL_TOKENS
 from connscrub.operators import profile
 from connscrub.plans import landing as landing_jobs
 from connscrub.sources import landing
+from connscrub.sources.csv_sink import write_csv
 from connscrub.sources.folder import read_folder
 from tests.compare import row_multiset
 from tests.conftest import data_dir
@@ -73,33 +74,33 @@ def folder(request, spark):
 
 def test_scan_rows(folder):
     lines, listing, expected = folder
-    got = landing.scan(lines, listing).collect()
+    got = landing.scan(landing.open_folder(lines, listing)).collect()
     want = [r for f in expected.values() for r in f["rows"]]
     assert row_multiset(got) == row_multiset(want)
 
 
 def test_manifest_and_bad_files(folder):
     lines, listing, expected = folder
-    manifest = {r["file_name"]: r for r in landing.load_manifest(lines, listing).collect()}
+    manifest = {r["file_name"]: r for r in landing.load_manifest(landing.open_folder(lines, listing)).collect()}
     assert set(manifest) == set(expected)
     for name, e in expected.items():
         assert manifest[name]["status"] == e["status"], name
         assert manifest[name]["n_rows"] == len(e["rows"]), name
         assert manifest[name]["n_columns"] == (len(e["header"]) if e["header"] else None), name
-    bad = {r["file_name"]: r["reason"] for r in landing.bad_files(lines, listing).collect()}
+    bad = {r["file_name"]: r["reason"] for r in landing.bad_files(landing.open_folder(lines, listing)).collect()}
     assert bad == {n: e["reason"] for n, e in expected.items() if e["status"] == "error"}
 
 
 def test_header_variants_and_drift(folder):
     lines, listing, expected = folder
-    variants = {r["header"]: r["n_files"] for r in landing.header_variants(lines, listing).collect()}
+    variants = {r["header"]: r["n_files"] for r in landing.header_variants(landing.open_folder(lines, listing)).collect()}
     want = {}
     for e in expected.values():
         if e["header"]:
             key = ",".join(e["header"])
             want[key] = want.get(key, 0) + 1
     assert variants == want
-    drift = {(r["file_name"], r["missing_column"]) for r in landing.schema_drift(lines, listing).collect()}
+    drift = {(r["file_name"], r["missing_column"]) for r in landing.schema_drift(landing.open_folder(lines, listing)).collect()}
     want_drift = {(n, c) for n, e in expected.items() if e["header"] for c in LOGGED_COLUMNS if c not in e["header"]}
     assert drift == want_drift
 
@@ -137,7 +138,7 @@ def test_golden_folder_end_to_end(spark, scratch):
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
             fh.write(text)
     lines, listing = read_folder(spark, folder)
-    status = {r["file_name"]: r["status"] for r in landing.load_manifest(lines, listing).collect()}
+    status = {r["file_name"]: r["status"] for r in landing.load_manifest(landing.open_folder(lines, listing)).collect()}
     assert status == {"a.csv": "loaded", "b.csv": "loaded", "c.csv": "error", "d.csv": "empty"}
     run = landing_jobs.clean_folder(lines, listing, os.path.join(scratch, "out")).cleaning
     kept = {r["uid"]: r for r in run.kept.collect()}
@@ -158,6 +159,38 @@ def test_golden_folder_end_to_end(spark, scratch):
     assert abs(ob["std"] - 133.1666) < 1e-3
 
 
+def read_back(spark, folder, columns):
+    return landing.scan(landing.open_folder(*read_folder(spark, folder)), columns)
+
+
+def test_written_csv_with_line_breaks_loads_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "BLOCK_LINES", 3)
+    values = ["plain", "two\nlines", 'a "quoted",\r\n\n\nword', "\n", "x" * 20_000 + "\n" + '"' * 500, "-5", None, "last\n", "a,b"]
+    rows = [(f"C{i}", values[i % 9], values[i * 5 % 9], "end") for i in range(200)]
+    write_csv(spark.createDataFrame(rows, "uid string, history string, service string, proto string").repartition(3), f"{scratch}/csv")
+    columns = ["uid", "history", "service", "proto"]
+    got = read_back(spark, f"{scratch}/csv", columns)
+    assert sorted(tuple(r)[2:] for r in got.collect()) == sorted(rows)
+    starts = {(r.file_name, r.line_no) for r in got.collect()}
+    assert len(starts) == len(rows)
+
+
+def test_quoted_headers_name_the_same_columns(spark, scratch):
+    body = 'C1,10.0.0.1,"tcp"\r\n"C2","10.0.0.2",udp\r\n'
+    headers = {"plain": "uid,src_ip_zeek,proto", "quoted": '"uid","src_ip_zeek","proto"', "mark": '\ufeff"uid",src_ip_zeek,"proto"',
+               "odd": '"uid","src_ip_zeek","proto","a ""b"", c","two\nlines"'}
+    for name, header in headers.items():
+        with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8", newline="") as fh:
+            fh.write(header + "\r\n" + body)
+    folder = landing.open_folder(*read_folder(spark, scratch))
+    got = landing.scan(folder, ["uid", "src_ip_zeek", "proto"]).collect()
+    for name in headers:
+        assert sorted(tuple(r)[2:] for r in got if r.file_name == f"{name}.csv") == [("C1", "10.0.0.1", "tcp"), ("C2", "10.0.0.2", "udp")]
+    variants = {r.header: (r.n_columns, r.n_files) for r in landing.header_variants(folder).collect()}
+    assert variants == {"uid,src_ip_zeek,proto": (3, 3), 'uid,src_ip_zeek,proto,a "b", c,two\nlines': (5, 1)}
+    assert {r.n_rows for r in landing.load_manifest(folder).collect()} == {2}
+
+
 def test_real_folder_matches_line_tables(spark, scratch):
     lines, listing = landing_jobs.folder_tables(spark, data_dir("sf0.01"))
     folder = os.path.join(scratch, "landing")
@@ -168,6 +201,6 @@ def test_real_folder_matches_line_tables(spark, scratch):
         with open(path, "w", encoding="utf-8", newline="") as fh:
             fh.write("".join(line + "\n" for line in body))
     got_lines, got_listing = read_folder(spark, folder)
-    assert row_multiset(landing.scan(got_lines, got_listing).collect()) == row_multiset(landing.scan(lines, listing).collect())
+    assert row_multiset(landing.scan(landing.open_folder(got_lines, got_listing)).collect()) == row_multiset(landing.scan(landing.open_folder(lines, listing)).collect())
     sizes = {r["file_name"]: r["size_bytes"] for r in got_listing.collect()}
     assert sizes == {r["file_name"]: r["size_bytes"] for r in listing.collect()}

@@ -93,7 +93,7 @@ def test_folder_ingest_each_file_once_across_restart(spark, scratch):
     sj.ingest_folder(spark, folder, paths)
     land(names[len(names) // 2:])
     got = sj.ingest_folder(spark, folder, paths)
-    want = landing.scan(lines, listing)
+    want = landing.scan(landing.open_folder(lines, listing))
     assert row_multiset(got.select(*want.columns).collect()) == row_multiset(want.collect())
 
 
