@@ -32,7 +32,7 @@ from connscrub.config import DEFAULT_RULES, CleaningRules
 from connscrub.operators.coerce import inference_aggs, inference_result, null_tokens, text_columns, type_columns
 from connscrub.operators.dedup import FULL_ROW, first_positions, key_columns
 from connscrub.operators.missing import fill_categorical, fill_numeric, missing_critical
-from connscrub.operators.profile import constant_column_names
+from connscrub.operators.profile import constant_aggs, constant_column_names, constant_from_metrics
 from connscrub.operators.standardize import standardize
 from connscrub.operators.validate import counters_non_negative, ports_in_range
 from connscrub.functions.network import is_valid_ip
@@ -248,6 +248,16 @@ def retention_summary(rows: DataFrame, initial_columns: int, final_columns: int)
     )
 
 
+def retention(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The retention summary of rows with their outcome, which needn't be written: one aggregate over `columns`."""
+    found = rows.agg(F.count("*").alias("_all"), *constant_aggs(rows, columns, F.col("outcome") == "kept")).first()
+    before, kept = found["_all"], found["_n"]
+    left = len(columns) - len(constant_from_metrics(found, rows, columns))
+    return rows.sparkSession.createDataFrame(
+        [(before, len(columns), kept, left, before - kept, 100.0 * kept / before if before else None)],
+        "initial_rows bigint, initial_columns int, final_rows bigint, final_columns int, rows_removed bigint, retention_pct double")
+
+
 def file_quality(rows: DataFrame) -> DataFrame:
     """Per source file: input rows, kept rows, rows rejected for an address, percent kept."""
     return rows.groupBy("file_name").agg(

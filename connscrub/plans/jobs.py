@@ -16,7 +16,7 @@ from connscrub.config import DEFAULT_RULES, LOGGED_COLUMNS, NUMERIC_COLUMNS
 from connscrub.functions.labels import is_attack_label
 from connscrub.functions.text import strip_ws
 from connscrub.operators import coerce, dedup, missing, profile, standardize, validate
-from connscrub.plans.cleaning import CleaningRun, file_quality as _file_quality, label_outcomes, run_cleaning
+from connscrub.plans.cleaning import CleaningRun, file_quality as _file_quality, label_outcomes, retention, run_cleaning
 from connscrub.plans.cleaning import stage_drop_counts as _stage_drop_counts
 from connscrub.sources.tables import CONN_RECORDS, read_table, spread
 
@@ -72,7 +72,8 @@ def stage_drop_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def retention_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Input and cleaned shape, rows removed and percent of rows kept."""
-    return cleaning_run(spark, tables_dir).retention_summary()
+    raw = records(spark, tables_dir)
+    return retention(label_outcomes(raw)[0], raw.columns)
 
 
 def top_tactics_after_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:

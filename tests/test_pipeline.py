@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from connscrub.config import LOGGED_COLUMNS
 from connscrub.operators import dedup
+from connscrub.operators.coerce import null_tokens
 from connscrub.plans import exports, jobs
 from connscrub.plans.cleaning import OUTCOMES, run_cleaning
 from connscrub.sources.tables import read_table
@@ -79,12 +80,15 @@ def test_first_row_wins_and_exact_copies_count_once(spark):
 
 def test_one_null_uid_switches_the_key(spark):
     raw = read_table(spark, data_dir("sf0.01"), "conn_records")
-    first = raw.orderBy("file_name", "line_no").limit(1).select("file_name", "line_no").first()
-    is_first = (F.col("file_name") == first[0]) & (F.col("line_no") == first[1])
-    changed = raw.withColumn("uid", F.when(is_first, F.lit(None)).otherwise(F.col("uid")))
-    critical_ok = changed.filter(is_first).filter("src_ip_zeek IS NOT NULL").count()
-    if critical_ok:
-        assert run_cleaning(changed).dedup_key == "community_id"
+    line = F.struct("file_name", "line_no")
+    complete = null_tokens(raw).na.drop(subset=["src_ip_zeek", "dest_ip_zeek", "proto"])
+    one = complete.agg(F.min(line)).first()[0]
+    chosen = (F.col("file_name") == one.file_name) & (F.col("line_no") == one.line_no)
+    without_uid = raw.withColumn("uid", F.when(~chosen, F.col("uid")))
+    assert run_cleaning(raw).dedup_key == "uid"
+    assert run_cleaning(without_uid).dedup_key == "community_id"
+    # A row that is rejected for another missing field doesn't count.
+    assert run_cleaning(without_uid.withColumn("proto", F.when(~chosen, F.col("proto")))).dedup_key == "uid"
 
 
 def test_dedup_full_row_uses_logged_fields_only(spark):

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from connscrub.config import LOGGED_COLUMNS
 from connscrub.plans import jobs, landing as landing_jobs
 from connscrub.plans.cleaning import run_cleaning
 from connscrub.sources import landing
@@ -59,12 +60,19 @@ def test_hourly_counts_match_batch(spark):
     assert row_multiset(got.select(*want.columns).collect()) == row_multiset(want.collect())
 
 
-def test_quarantine_matches_batch_rules(spark):
-    folder = data_dir("odd")
-    got = sj.stream_quarantine_invalid(spark, folder)
-    typed = sj.typed_stream(read_table(spark, folder, "conn_records"))
-    want = typed.withColumn("reason", sj.failed_rule(typed)).filter("reason IS NOT NULL")
-    assert row_multiset(got.collect()) == row_multiset(want.select("file_name", "line_no", "reason").collect())
+def test_quarantine_names_the_first_failed_rule(spark, scratch):
+    # Made-up records, each with the rule it should fail; the last two fail two rules.
+    good = dict.fromkeys(LOGGED_COLUMNS) | {
+        "uid": "C", "src_ip_zeek": "10.0.0.1", "dest_ip_zeek": "fe80::1", "proto": "tcp", "src_port_zeek": "0", "dest_port_zeek": "65535.0"}
+    cases = [({}, None), ({"proto": "N/A"}, "critical"), ({"src_ip_zeek": "999.4.0.7"}, "source_ip"), ({"dest_ip_zeek": "10.0.0.1/32"}, "dest_ip"),
+             ({"src_port_zeek": "65536"}, "port"), ({"dest_port_zeek": "-"}, "port"), ({"resp_pkts": "-1"}, "counter"), ({"resp_pkts": "-"}, None),
+             ({"src_ip_zeek": "host", "src_port_zeek": "-1"}, "source_ip"), ({"dest_port_zeek": "70000", "orig_bytes": "-5"}, "port")]
+    rows = [("f", i, *(good | changed).values()) for i, (changed, _) in enumerate(cases)]
+    schema = "file_name string, line_no long, " + ", ".join(f"{c} string" for c in good)
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in")
+    clean, quarantine = sj.route_stream(spark, stream_parquet(spark, f"{scratch}/in"), sj.StreamPaths(f"{scratch}/out"))
+    assert {r.line_no: r.reason for r in quarantine.collect()} == {i: reason for i, (_, reason) in enumerate(cases) if reason}
+    assert {r.line_no for r in clean.collect()} == {i for i, (_, reason) in enumerate(cases) if not reason}
 
 
 def test_stream_clean_matches_batch_clean(spark):
