@@ -33,10 +33,10 @@ COORDINATE_LONGS, PARITY_LONGS = 3, 16
 DART = np.uint64(0x9E3779B97F4A7C15)
 UNIT = np.uint64(0xD6E8FEB86659FD93)
 
-# A bucket above this size compares its members only with those that have few smaller buckets.
+# Members of larger buckets are compared through their rarest shingles instead of directly; either way finds the same links.
 LARGE_BUCKET = 1000
-# A document with more large buckets than this relies on them; with fewer, its other bands find its neighbours.
-LARGE_BUCKETS_TO_SPARE = 4
+# Shingles are counted in this many places, whatever the size of the corpus. Two that share one only seem less rare.
+COUNTERS = 1 << 20
 
 
 def elements(texts: list[bytes], width: int, weighted: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,12 +165,12 @@ def near_groups(docs: DataFrame, similarity: float = 0.8, width: int = 5, weight
                                      *(F.when(F.col("row") == F.col("node"), F.col(c)).alias(c) for c in ("bands", "bits"))), f"{path}/members")
     nodes = member.filter("row = node AND size > 0")
 
-    # Buckets that several nodes share, with each node's claim to lead them: how many it meets in all its buckets.
+    # Buckets that several nodes share. Who meets most others in all its buckets leads them.
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
     met = materialise(banded.join(shared, "bucket"), f"{path}/buckets")
-    claims = met.groupBy("node").agg(F.sum("members").alias("claim"), F.count_if(F.col("members") > LARGE_BUCKET).alias("large"))
-    about = materialise(nodes.join(claims, "node").select("node", "doc_id", "text_key", "size", "bits", "claim", "large"), f"{path}/nodes")
+    claims = met.groupBy("node").agg(F.sum("members").alias("claim"))
+    about = materialise(nodes.join(claims, "node").select("node", "doc_id", "text_key", "size", "bits", "claim"), f"{path}/nodes")
     met = materialise(met.join(about.drop("doc_id", "text_key"), "node"), f"{path}/met")
 
     leaders = met.groupBy("bucket").agg(F.max(F.struct("claim", "node", "size", "bits")).alias("leader"))
@@ -178,16 +178,20 @@ def near_groups(docs: DataFrame, similarity: float = 0.8, width: int = 5, weight
     pairs = first.select(F.col("node").alias("p"), F.col("leader.node").alias("q")).distinct()
     links = materialise(linked(docs, about, pairs, similarity, width, weighted, f"{path}/first"), f"{path}/links")
 
-    # What is still apart within a bucket is compared directly; links inside a component would change nothing.
+    # What is still apart within a bucket is compared on; links inside a component would change nothing.
     roots = connected(links.select(F.col("p").alias("a"), F.col("q").alias("b")), f"{path}/components")
     placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("bucket")
-    placed = materialise(placed.join(apart, "bucket").withColumn(
-        "relies", (F.col("members") <= LARGE_BUCKET) | (F.col("large") > LARGE_BUCKETS_TO_SPARE)), f"{path}/apart")
-    one, two = placed.filter("relies").alias("one"), placed.alias("two")
-    pairs = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.root") != F.col("two.root"))
-                     & ((F.col("one.node") < F.col("two.node")) | ~F.col("two.relies")) & alike("one.", "two.", similarity))
-    pairs = pairs.select(F.least("one.node", "two.node").alias("p"), F.greatest("one.node", "two.node").alias("q")).distinct()
+    placed = materialise(placed.join(apart, "bucket"), f"{path}/apart")
+    crowded = placed.filter(F.col("members") > LARGE_BUCKET).select("node", "root", "size", "bits").dropDuplicates(["node"])
+    pairs = meeting(placed.filter(F.col("members") <= LARGE_BUCKET).withColumn("short", F.lit(True)), "bucket", similarity)
+    if not crowded.isEmpty():
+        cells = shingles_of(docs, about, crowded.select("node"), width, weighted, f"{path}/crowded")
+        rare = rarest(cells, similarity).join(crowded.drop("bits"), "node")
+        shared = rare.groupBy("cell").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.max("short").alias("short"))
+        shared = shared.filter("low < high AND short").select("cell")
+        rare = materialise(rare.join(shared, "cell").join(crowded.select("node", "bits"), "node"), f"{path}/rare")
+        pairs = pairs.union(meeting(rare, "cell", similarity)).distinct()
     more = linked(docs, about, pairs, similarity, width, weighted, f"{path}/second")
     links = materialise(links.unionByName(more), f"{path}/all-links")
     roots = connected(links.select(F.col("p").alias("a"), F.col("q").alias("b")), f"{path}/classes")
@@ -218,13 +222,76 @@ def alike(one: str, two: str, similarity: float) -> Column:
             & (apart(COORDINATE_LONGS, PARITY_LONGS) <= differ + 1e-9))
 
 
+def meeting(placed: DataFrame, group: str, similarity: float) -> DataFrame:
+    """Pairs (p < q) of nodes that share a group but no root, and look alike; the smaller one is in the group as `short`.
+
+    The members of a group's largest component aren't compared with each other, so
+    many near copies and a few others cost their product, not the square of the group.
+    """
+    largest = placed.groupBy(group, "root").agg(F.count("*").alias("n")).groupBy(group).agg(F.max(F.struct("n", "root")).alias("largest"))
+    held = placed.join(largest.select(group, F.col("largest.root").alias("largest")), group)
+    few, many = held.filter("root != largest"), held.filter("root = largest")
+
+    def between(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        one, two = smaller.filter("short").alias("one"), larger.alias("two")
+        same = F.col(f"one.{group}") == F.col(f"two.{group}")
+        return one.join(two, same & F.expr("one.root != two.root AND one.size <= two.size") & alike("one.", "two.", similarity)).select(
+            F.least("one.node", "two.node").alias("p"), F.greatest("one.node", "two.node").alias("q"))
+
+    return between(few, held).union(between(many, few)).distinct()
+
+
+def rarest(cells: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of every node: (node, cell, short).
+
+    Two nodes of that similarity share at least one of them, and in the smaller node
+    it is even among the fewer ones marked `short`: as similar sets of equal size have
+    more in common than a share `similarity` of each. Any order of all shingles has this property, as long as it is the same for all
+    nodes. Rare ones come first so that what many texts share brings none together.
+    """
+    def place(values: np.ndarray) -> np.ndarray:
+        return (mix(values) % np.uint64(COUNTERS)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            total += np.bincount(place(batch.column("cells").flatten().to_numpy().view(np.uint64)), minlength=COUNTERS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["place", "n"])
+
+    counted = cells.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[counted.column("place").to_numpy()] = counted.column("n").to_numpy()
+    shared = cells.sparkSession.sparkContext.broadcast(frequency)
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column("cells").value_lengths().to_numpy()
+            values = batch.column("cells").flatten().to_numpy().view(np.uint64)
+            own = np.repeat(np.arange(len(size)), size)
+            order = np.lexsort((values, shared.value[place(values)], own))
+            nth = np.arange(len(own)) - (np.cumsum(size) - size)[own]
+            chosen = nth <= (size - np.ceil(similarity * size - 1e-9))[own]
+            short = nth <= (size - np.ceil(2 * similarity / (1 + similarity) * size - 1e-9))[own]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node").take(pa.array(own[chosen])), pa.array(values[order][chosen].view(np.int64)), pa.array(short[chosen])],
+                names=["node", "cell", "short"])
+
+    return cells.mapInArrow(first, "node long, cell long, short boolean")
+
+
+def shingles_of(docs: DataFrame, about: DataFrame, wanted: DataFrame, width: int, weighted: bool, path: str) -> DataFrame:
+    """The shingles (node, cells) of the nodes in `wanted`, read from their texts."""
+    named = about.join(wanted, "node").select("node", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & text_key().eqNullSafe(F.col("_key"))
+    return materialise(shingle_sets(docs.select("doc_id", "text").join(named, same), width, weighted), f"{path}/cells")
+
+
 def linked(docs: DataFrame, about: DataFrame, pairs: DataFrame, similarity: float, width: int, weighted: bool, path: str) -> DataFrame:
     """The pairs of nodes (p, q) whose exact similarity is high enough."""
     pairs = materialise(pairs, f"{path}/pairs")
     wanted = pairs.select(F.col("p").alias("node")).union(pairs.select("q")).distinct()
-    wanted = about.join(wanted, "node").select("node", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & text_key().eqNullSafe(F.col("_key"))
-    cells = materialise(shingle_sets(docs.select("doc_id", "text").join(wanted, same), width, weighted), f"{path}/cells")
+    cells = shingles_of(docs, about, wanted, width, weighted, path)
     both = pairs.join(cells.withColumnsRenamed({"node": "p", "cells": "one"}), "p").join(cells.withColumnsRenamed({"node": "q", "cells": "two"}), "q")
     shared = F.size(F.array_intersect("one", "two"))
     return both.filter(shared + 1e-9 >= similarity * (F.size("one") + F.size("two") - shared)).select("p", "q").distinct()

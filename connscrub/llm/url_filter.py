@@ -18,13 +18,14 @@ def intervals(entries: DataFrame) -> DataFrame:
 
     `entries` has list_name, key (a host, or a host and path), listed (boolean) and
     listed_at. An entry holds until the next one of its list and key; of entries
-    of the same moment, a listing wins. Entries with a null list, key, state or time are ignored.
+    of the same moment, a listing wins. Case doesn't matter in keys. Entries with a null list, key, state or time are ignored.
     """
     turn = Window.partitionBy("list_name", "key").orderBy("listed_at")
-    dated = entries.dropna(subset=["list_name", "key", "listed", "listed_at"]).groupBy("list_name", "key", "listed_at").agg(F.max("listed").alias("listed"))
+    named = entries.withColumn("key", F.lower("key")).dropna(subset=["list_name", "key", "listed", "listed_at"])
+    dated = named.groupBy("list_name", "key", "listed_at").agg(F.max("listed").alias("listed"))
     held = dated.withColumn("until", F.lead("listed_at").over(turn)).filter("listed")
     span = F.struct("list_name", F.col("listed_at").alias("since"), "until")
-    return held.groupBy(F.lower("key").alias("key")).agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    return held.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
 
 
 def capture_keys(url: Column) -> Column:
@@ -41,7 +42,8 @@ def capture_keys(url: Column) -> Column:
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add to every capture (url, fetched_at) the lists that named it when it was fetched.
 
-    Adds `lists` (their sorted names) and `blocked` (whether there are any).
+    Adds `lists` (their sorted names) and `blocked` (whether there are any),
+    in place of existing columns of these names.
     Captures without an address or time match nothing.
     """
     numbered = captures.drop("lists", "blocked").withColumn("_keys", F.coalesce(capture_keys(F.col("url")), F.array().cast("array<string>")))

@@ -112,6 +112,23 @@ def test_near_classes_match_all_pairs(spark, weighted):
     assert near_dedup.near_groups(documents(spark, [])).isEmpty()
 
 
+def templated(count, own, seed=0):
+    """Texts that share most of their words, each with `own` words of its own at the end; every tenth is nearly its neighbour."""
+    shared, rows = prose(seed + 50, 200), []
+    for i in range(count):
+        end = prose(1000 + seed + i - (i % 10 == 1), own).split(" ")
+        rows.append((i, f"{shared} {' '.join(end[:-1])} {'x' if i % 10 == 1 else 'y'}"))
+    return rows
+
+
+def test_large_buckets_lose_no_links(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LARGE_BUCKET", 4)
+    rows = templated(120, 40) + [(1000 + i, t) for i, t in templated(60, 20, seed=7000)]
+    got = near_dedup.near_groups(documents(spark, rows)).collect()
+    want = Counter({n: n * c for n, c in near_truth(rows).items()})
+    assert Counter(r.class_size for r in got) == want and {1, 2, 60} <= want.keys()
+
+
 def test_signatures_agree_as_often_as_sets_are_similar():
     base = prose(5, 4000).split(" ")
     texts_ = [" ".join(base).encode(), " ".join(["other", *base[400:]]).encode()]

@@ -97,7 +97,7 @@ def test_captures_are_judged_by_the_lists_of_their_time(spark):
     def day(n):
         return dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
 
-    log = [("bad", "evil.example", True, day(2)), ("bad", "evil.example", False, day(5)), ("bad", "Evil.example", True, day(8)),
+    log = [("bad", "EVIL.example", True, day(2)), ("bad", "evil.example", False, day(5)), ("bad", "Evil.example", True, day(8)),
            ("adult", "sub.evil.example/x", True, day(0)), (None, "evil.example", True, day(0)), ("bad", None, True, day(0))]
     seen = [("http://sub.evil.example/x/y?q", day(n)) for n in range(10)] + [("http://other.example", day(3)), (None, day(3)), ("http://evil.example", None)] * 2
     entries = spark.createDataFrame(log, "list_name string, key string, listed boolean, listed_at timestamp")
