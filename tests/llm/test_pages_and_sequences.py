@@ -4,6 +4,7 @@ import datetime as dt
 import gzip
 import hashlib
 import os
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -39,19 +40,40 @@ def test_the_host_outvotes_a_page_with_a_long_box(spark):
     assert extraction.extract_text(pages(spark, [])).isEmpty()
 
 
+def main_text(html):
+    page = extraction.Page(html)
+    return page.within(page.best_path())
+
+
 def test_an_article_in_sibling_sections_is_whole():
     page = """<body><div class="page"><div class="content"><section class="intro"><p>{}</p></section><section class="body"><p>{}</p></section></div>
         <div class="tags">x y</div></div></body>"""
     intro, body = prose(1, 60), prose(2, 200)
-    blocks = extraction.main_blocks(page.format(intro, body))
-    assert extraction.within(blocks, extraction.best_path(blocks)) == [intro, body]
-    blocks = extraction.main_blocks(f"<body><article><div><p>{body}</div></article><div class=more><p>{intro}</div></body>")
-    assert extraction.within(blocks, extraction.best_path(blocks)) == [body]
+    assert main_text(page.format(intro, body)) == [intro, body]
+    assert main_text(f"<body><article><div><p>{body}</div></article><div class=more><p>{intro}</div></body>") == [body]
+
+
+def test_ordinary_markup_hides_no_article():
+    story = prose(1, 100)
+    for before in ("<svg/>", "<svg class='icon' />", "<math />", "<svg><path d='x'/><title>logo</title></svg>", "<div><svg></div>", "<noscript>on</noscript>"):
+        assert main_text(f"<body>{before}<div class=post><p>{story}</p></div></body>") == [story], before
+    form = f"<form id=aspnetForm method=post><nav>Menu</nav><{{0}}><p>{story}</p><form class=reply>Your name</form></{{0}}></form>"
+    for tag in ("article", "div"):
+        assert main_text(f"<body>{form.format(tag)}</body>") == [story], tag
+
+
+def test_deeply_nested_pages_take_no_longer():
+    story = prose(1, 100)
+    started = time.perf_counter()
+    for opening in ("<div>", "<div class=ad>", "<div><p>", "<x><li>", "<svg>", "<form>"):
+        assert extraction.Page(opening * 20_000 + story).best_path() is not None or opening == "<svg>"
+    assert main_text("<div>" * 20_000 + story) == [story]
+    assert time.perf_counter() - started < 7
 
 
 def test_names_drop_boxes_but_never_the_article():
     def texts_of(html):
-        return [text for _, text, _ in extraction.main_blocks(html)]
+        return [text for _, text, _ in extraction.Page(html).blocks]
 
     story = prose(1, 100)
     for open_tag in ("div class='content has-sidebar'", "article class='post no-comments'", "div class=sidebar", "div id=content-widget",
