@@ -1,10 +1,10 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries hold the common words of ordinary text; that of toxic
-text also holds the words that mark it. A window of text that compresses better
-with the toxic dictionary than with the ordinary one resembles toxic text. What a
-document saves over its windows is turned into a probability calibrated on
-labelled documents that the dictionaries have not seen.
+Two zstandard dictionaries are trained: one on the passages that mark toxic text, one
+on ordinary text. A window of text that compresses better with the toxic dictionary
+added than without it resembles toxic text. What a document saves over its windows is
+turned into a probability calibrated on labelled documents that the dictionaries have
+not seen.
 """
 
 from __future__ import annotations
@@ -79,24 +79,36 @@ def contexts(texts: list[str]) -> Counter[str]:
     return Counter({word: len(pairs) for word, pairs in met.items()})
 
 
-def train_dictionaries(toxic: list[str], ordinary: list[str], common: int = 6000) -> tuple[bytes, bytes]:
-    """Dictionaries for toxic and ordinary text, alike but for the words that mark toxic text.
+def trained(samples: list[bytes], size: int) -> bytes:
+    """A zstandard dictionary of at most `size` bytes; the samples themselves where they are too few to train one."""
+    try:
+        return zstandard.train_dictionary(size, samples).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(samples)[-size:]
 
-    Such a word is four times as frequent there and stands in more contexts than
-    chance would give any word. The shared part comes last, where references are
-    shortest, so windows without marked words compress alike.
-    """
+
+def marking_words(toxic: list[str], ordinary: list[str]) -> set[str]:
+    """Words four times as frequent in toxic text, in more contexts than chance would give any word."""
     a, b = contexts(toxic), contexts(ordinary)
     share, doubt = a.total() / max(1, b.total()), math.log(len(a) + 1)
-    surprise = {}
-    for word, n in a.items():
-        expected = (b[word] + 1) * share
-        if n > 4 * expected and n * math.log(n / expected) - n + expected > doubt:
-            surprise[word] = n * math.log(n / expected)
-    shared = sorted(sorted(w for w, _ in b.most_common(common)), key=b.__getitem__)
-    own = " ".join(sorted(surprise, key=lambda w: (surprise[w], w)))
-    tail = " " + " ".join(shared) + " "
-    return f" {own}{tail}".encode(), (" " + "0" * len(own.encode()) + tail).encode()
+    expected = {word: (b[word] + 1) * share for word in a}
+    return {w for w, n in a.items() if n > 4 * expected[w] and n * math.log(n / expected[w]) - n + expected[w] > doubt}
+
+
+def train_dictionaries(toxic: list[str], ordinary: list[str], common: int = 6000) -> tuple[bytes, bytes]:
+    """Dictionaries for toxic and ordinary text.
+
+    Most of a toxic text is ordinary, so the toxic dictionary is trained on what marks
+    it, and both end with what was learned from ordinary text: a dictionary trained on
+    its windows and its commonest words. References to the end are shortest, so
+    windows without marks compress alike.
+    """
+    marks = marking_words(toxic, ordinary)
+    own = trained([f" {word} ".encode() for text in toxic for word in text.split() if word in marks], 1 << 13)
+    words = contexts(ordinary)
+    shared = sorted(sorted(w for w, _ in words.most_common(common)), key=words.__getitem__)
+    tail = trained(windows([text.encode() for text in ordinary])[0], 1 << 15) + f" {' '.join(shared)} ".encode()
+    return own + tail, bytes(len(own)) + tail
 
 
 def fit(toxic: list[str], ordinary: list[str]) -> Model:
@@ -116,7 +128,7 @@ def fit(toxic: list[str], ordinary: list[str]) -> Model:
     return model
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, toxic: int, rows: int, longest: int = 1 << 18) -> list[str]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, toxic: int, rows: int, longest: int = 1 << 15) -> list[str]:
     """At most `rows` labelled texts of up to `longest` bytes, picked by a hash of their ids."""
     ids = labels.filter(F.col("toxic") == toxic).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     found = docs.join(F.broadcast(ids), "doc_id").filter(F.octet_length("text") <= longest)
@@ -127,7 +139,8 @@ def score(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1500, ordinary_r
     """Add each document's toxicity, 0 to 1, as `score`: (doc_id, score).
 
     `labels` (doc_id, toxic 1 or 0) names the texts to learn from, of which a
-    bounded sample is used. Every whole text is scored by its content alone.
+    bounded sample is used: texts of at most 32 KiB, `toxic_rows` and `ordinary_rows`
+    of them. Every whole text is scored by its content alone.
     Texts without words get the lowest score; without labels all scores are 0.5.
     """
     toxic, ordinary = labelled_sample(docs, labels, 1, toxic_rows), labelled_sample(docs, labels, 0, ordinary_rows)
