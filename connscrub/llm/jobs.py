@@ -26,10 +26,8 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     changes more than the new shard, so `grown_shard` is null.
     """
     text = F.coalesce("text", F.lit(""))
-    keys = read_table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.assign_shards(keys, ["doc_id"], SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"),
+    return sharding.assign_shards(read_table(spark, tables_dir, "documents"), ["doc_id"], SHARDS).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"),
         F.lit(None).cast("int").alias("grown_shard"))
 
 

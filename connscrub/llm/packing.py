@@ -236,16 +236,20 @@ def pack(docs: DataFrame, vocabulary: bytes, capacity: int = 2048) -> DataFrame:
     spark = docs.sparkSession
     cut = deal(pieces(docs, vocabulary, capacity), new_run_dir(spark, "pieces"))
     counts = np.zeros(capacity + 1, np.int64)
-    for n, rows in cut.groupBy("length").count().collect():  # one row per length
+    full, rest = cut.filter(F.col("length") == capacity), cut.filter(F.col("length") < capacity)
+    for n, rows in rest.groupBy("length").count().collect():  # one row per length
         counts[n] = rows
     plan = spark.createDataFrame(places(complete_bins(counts, capacity)),
                                  "_length long, _first long, _until long, _each long, _sequence long, _offset long")
     mine = (F.col("length") == F.col("_length")) & F.col("_number").between(F.col("_first"), F.col("_until") - 1)
     nth = F.col("_number") - F.col("_first")
-    return numbered(cut, "length", "_number").join(F.broadcast(plan), mine).select(
-        "doc_id", "piece", "start", "length", "ids",
-        (F.col("_sequence") + F.floor(nth / F.col("_each"))).alias("sequence_id"),
+    piece = ["doc_id", "piece", "start", "length", "ids"]
+    placed = numbered(rest, "length", "_number").join(F.broadcast(plan), mine).select(
+        *piece, (F.col("_sequence") + F.floor(nth / F.col("_each"))).alias("sequence_id"),
         (F.col("_offset") + nth % F.col("_each") * F.col("length")).alias("offset"))
+    # A full piece is a sequence by itself and stays where it is.
+    alone = full.select(*piece, (-1 - F.col("_row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return placed.unionByName(alone)
 
 
 def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> bytes:

@@ -28,15 +28,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def deal(rows: DataFrame, path: str, parts: int = 256) -> DataFrame:
-    """Write `rows` to `path`, each row dealt to one of `parts` parts (column `_part`).
+    """Write `rows` to `path`, each with a number of its own (`_row`) and dealt to one of `parts` parts (`_part`).
 
-    Writing fixes the dealing, which must not change when a lost task is repeated.
+    Writing fixes both, which must not change when a lost task is repeated.
     """
-    return materialise(rows.withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.lit(parts)).cast("int")), path)
+    own = F.monotonically_increasing_id()
+    return materialise(rows.withColumns({"_row": own, "_part": F.pmod(own, F.lit(parts)).cast("int")}), path)
 
 
 def numbered(dealt: DataFrame, group: str, name: str) -> DataFrame:
-    """Number the dealt rows of each group 0, 1, 2, ... without gaps, in no particular order.
+    """Number the dealt rows of each group 0, 1, 2, ... without gaps, in an order that never changes.
 
     Each part of a group is numbered on its own and then shifted by the rows of
     the parts before it, so no task sorts a whole group.
@@ -46,9 +47,9 @@ def numbered(dealt: DataFrame, group: str, name: str) -> DataFrame:
         dealt.groupBy(group, "_part").agg(F.count("*").alias("_rows"))
         .select(group, "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     )
-    within = F.row_number().over(Window.partitionBy(group, "_part").orderBy(F.lit(0)))
+    within = F.row_number().over(Window.partitionBy(group, "_part").orderBy("_row"))
     return (
         dealt.withColumn("_within", within).join(starts, [group, "_part"])
         .withColumn(name, F.col("_start") + F.col("_within") - 1)
-        .drop("_part", "_within", "_start")
+        .drop("_row", "_part", "_within", "_start")
     )

@@ -8,6 +8,7 @@ holds is written as a revisit of that record, without the payload.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import re
@@ -100,6 +101,15 @@ class Record:
         return parse_fields(head), payload
 
 
+def agrees(declared: str, data: bytes) -> bool:
+    """Whether data has the digest that a header names, such as sha1:BASE32 or sha256:hex; unknown kinds can't be checked."""
+    kind, _, value = declared.partition(":")
+    if kind.lower() not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    digest = hashlib.new(kind.lower(), data).digest()
+    return value.lower() == digest.hex() or value.upper().rstrip("=") == base64.b32encode(digest).decode().rstrip("=")
+
+
 def parse_fields(head: bytes) -> dict[str, str]:
     pairs = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
@@ -142,8 +152,7 @@ def frame(found: Record, data: bytearray) -> None:
     found.block = bytes(data[end + 4:end + 4 + int(length)])
     if data[end + 4 + int(length):] != b"\r\n\r\n":
         found.problem = found.problem or "length differs"
-    kind, _, digest = found.fields.get("warc-block-digest", "").partition(":")
-    if kind == "sha256" and hashlib.sha256(found.block).hexdigest() != digest:
+    if not agrees(found.fields.get("warc-block-digest", ""), found.block):
         found.problem = found.problem or "digest differs"
 
 
@@ -178,10 +187,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def as_row(path: str, found: Record) -> dict[str, object]:
     fields, (http, payload) = found.fields, found.http()
-    declared = fields.get("warc-payload-digest", "").removeprefix("sha256:")
+    declared = fields.get("warc-payload-digest", "")
     revisit = fields.get("warc-type") == "revisit"
-    digest = declared if revisit else hashlib.sha256(payload).hexdigest()
-    problem = found.problem or (None if digest == declared or not declared else "payload digest differs")
+    digest = declared.removeprefix("sha256:") if revisit else hashlib.sha256(payload).hexdigest()
+    problem = found.problem or (None if revisit or agrees(declared, payload) else "payload digest differs")
     length = http.get("content-length", "")
     return {
         "archive": path, "offset": found.offset, "record_type": fields.get("warc-type"), "record_id": fields.get("warc-record-id"),

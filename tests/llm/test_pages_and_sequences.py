@@ -1,5 +1,6 @@
 """Web pages, archives, URL lists and token sequences: exact round trips and plain Python versions."""
 
+import base64
 import datetime as dt
 import gzip
 import hashlib
@@ -113,6 +114,16 @@ def test_reader_reports_damage_and_goes_on():
     assert gzip.decompress(good[0] + good[2]).count(b"WARC/1.1") == 2
 
 
+def test_digests_of_any_usual_kind_are_checked():
+    data = b"a page"
+    sha1 = base64.b32encode(hashlib.sha1(data).digest()).decode()
+    for sound in (f"sha1:{sha1}", f"SHA-1:{sha1}", f"sha256:{hashlib.sha256(data).hexdigest()}", "md5:" + hashlib.md5(data).hexdigest().upper(), ""):
+        assert warc.agrees(sound, data), sound
+    assert not warc.agrees(f"sha1:{sha1}", b"another") and not warc.agrees("sha256:00", data)
+    found = warc.Record(0, {"warc-type": "response", "warc-payload-digest": f"sha1:{sha1}"}, b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n" + data)
+    assert warc.as_row("x", found)["problem"] is None
+
+
 # URL lists
 
 def test_captures_are_judged_by_the_lists_of_their_time(spark):
