@@ -48,3 +48,26 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[floa
     each = found.groupBy("column_name", "nth").agg(F.when(low == high, low).otherwise(between).alias("quantile"))
     return each.groupBy("column_name").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("nth", "quantile"))), lambda q: q.quantile).alias("quantiles"))
+
+
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The two middle values of each key, as `low` and `high`; with an odd number of values both are the same.
+
+    Works like `exact_quantiles`, so one key may hold most values. Rows with a null value don't count.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n"))
+    laid_out = counts.repartitionByRange(*keys, value).withColumn("part", F.spark_partition_id())
+    held = materialise(laid_out, new_run_dir(df.sparkSession, "medians"))
+
+    key = Window.partitionBy(*keys)
+    earlier = key.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = held.groupBy(*keys, "part").agg(F.sum("n").alias("here")).select(
+        *keys, "part", "here", F.sum("here").over(key).alias("all"), F.coalesce(F.sum("here").over(earlier), F.lit(0)).alias("before"))
+    ranks = parts.withColumn("low_rank", F.expr("(all - 1) DIV 2")).withColumn("high_rank", F.expr("all DIV 2"))
+    wanted = ranks.filter("low_rank < before + here AND high_rank >= before").drop("all", "here")
+    until = F.col("before") + F.sum("n").over(Window.partitionBy(*keys, "part").orderBy(value))
+    return (
+        held.join(wanted, [*keys, "part"]).withColumn("until", until)
+        .filter("low_rank < until AND high_rank >= until - n")
+        .groupBy(*keys).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    )
