@@ -9,25 +9,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from connscrub.functions.text import strip_ws
 from connscrub.operators.joins import join_counted_lookup
+from connscrub.operators.timeline import micros, slot_of
 from connscrub.plans.jobs import kept_rows
 from connscrub.session import materialise, new_run_dir
 
 
-def micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
-
-
-def time_slot(at: str, width: timedelta) -> Column:
-    """The number of the slot of `width` that holds an instant."""
-    size = max(micros(width), 1)
-    return F.expr(f"(unix_micros({at}) - pmod(unix_micros({at}), {size})) DIV {size}")
-
-
 def attacks_of(kept: DataFrame) -> DataFrame:
     """(src_ip, dest_ip, at, tactic) of the cleaned connections that are attacks and have a time."""
     return kept.filter("label_binary AND datetime IS NOT NULL").select(
@@ -43,7 +34,7 @@ def episodes(attacks: DataFrame, gap: timedelta = timedelta(minutes=30)) -> Data
     of recorded time, are then put in order.
     """
     hits = materialise(
-        attacks.groupBy("src_ip", "dest_ip", time_slot("at", gap).alias("slot")).agg(
+        attacks.groupBy("src_ip", "dest_ip", slot_of("unix_micros(at)", micros(gap)).alias("slot")).agg(
             F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("n"), F.collect_set("tactic").alias("tactics")),
         new_run_dir(attacks.sparkSession, "episodes"))
     in_order = Window.partitionBy("src_ip").orderBy("slot")

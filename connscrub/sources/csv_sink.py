@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Writer options that keep values exactly: no trimming, doubled-quote escaping,
@@ -27,8 +27,22 @@ READ_OPTIONS = {
 }
 
 
+def shortest_text(number: str) -> Column:
+    """A double column as text with the fewest digits that read back as the same number.
+
+    Older Java versions write one or two digits too many for some very large or very
+    small numbers; only such long texts are rounded and tried again.
+    """
+    text = F.col(number).cast("string")
+    digits, exponent = F.split_part(text, F.lit("E"), F.lit(1)), F.regexp_extract(text, "E.*", 0)
+    tried = [F.concat(F.rtrim(F.round(digits.cast("decimal(38,20)"), places).cast("string"), F.lit("0")), exponent) for places in (15, 16)]
+    shorter = F.coalesce(*[F.when(t.cast("double") == F.col(number), t) for t in tried])
+    return F.when((F.length(digits) > 17) & (exponent != ""), F.coalesce(shorter, text)).otherwise(text)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write `df` as a folder of CSV parts, each with the header, replacing the folder."""
+    df = df.select(*[shortest_text(c).alias(c) if kind == "double" else c for c, kind in df.dtypes])
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
