@@ -9,6 +9,7 @@ carries it on to the next.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,12 +42,14 @@ def latest_before(arrivals: DataFrame, carried: tuple | None, path: str) -> Data
         "at", "latest", F.greatest(F.max("latest").over(earlier_here), "earlier", batches_before).alias("seen"))
 
 
-def route_late(spark: SparkSession, source: DataFrame, paths: StreamPaths, delay: timedelta = timedelta(hours=1)) -> DataFrame:
+def route_late(spark: SparkSession, source: DataFrame, paths: StreamPaths, delay: timedelta = timedelta(hours=1),
+               on_time: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
     """Write late rows of `source` to the late table and all others to the on-time table; returns the late ones.
 
     `source` has received_at and the event time dt. Micro-batches must come in order
     of received_at; within one, rows may have any order. A row is late when its dt is
     earlier than its watermark. However the stream is cut or restarted, the same rows are late.
+    `on_time` is called with the on-time rows of every micro-batch and its number.
     """
     micros = delay // timedelta(microseconds=1)
     at, dt = F.unix_micros("received_at"), F.unix_micros("dt")
@@ -64,6 +67,9 @@ def route_late(spark: SparkSession, source: DataFrame, paths: StreamPaths, delay
         late = F.coalesce(F.col("dt") < F.col("watermark"), F.lit(False))
         write_batch(routed.filter(late), paths.table("late"), batch_id)
         write_batch(routed.filter(~late).drop("watermark"), paths.table("on_time"), batch_id)
+        if on_time:
+            rows = written(spark, paths.table("on_time"), source.schema)
+            on_time(rows.filter(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
         newest = seen.agg(F.max(F.struct("at", "seen", "latest"))).first()[0]
         if newest:
             carried = (newest["at"], newest["seen"], max((v for v in newest[1:] if v is not None), default=None))
