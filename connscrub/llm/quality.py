@@ -1,9 +1,12 @@
 """Quality rules with an isolation forest over their statistics.
 
 Plain rules reject texts that are too short or mostly repetition. Of the rest, the
-forest rejects those whose statistics are unlike good text: random splits isolate
-an unusual text after few steps, so its mean path through the trees is short. How
-short a path may be is calibrated on labelled documents.
+forest rejects those whose statistics are unlike good text: random splits part
+an unusual text from all good ones after few steps, so its mean path through the
+trees is short. As only good texts lengthen a path, much junk of one kind doesn't
+pass for usual. The trees are grown, and the shortest path allowed is chosen, on
+all labelled documents: Spark gathers the value ranges of every node, one level of
+all trees at a time.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 CAPITALS = np.isin(np.arange(256), list(range(ord("A"), ord("Z") + 1)))
 # The forest also sees capitals. Repetition is left to the plain rules: good texts repeat a line now and then.
 ALL_COUNTS = [*COUNTS, "n_capitals"]
+N_FEATURES = 3
 
 
 def statistics(texts: list[bytes]) -> list[np.ndarray]:
@@ -85,9 +89,9 @@ def features(counts: np.ndarray, average: np.ndarray) -> np.ndarray:
     return np.column_stack([points / words, symbols / words, capitals / points])
 
 
-def average_text(counts: np.ndarray, words: int = 50) -> np.ndarray:
-    """The counts of `words` words of average text."""
-    return words * counts.sum(axis=0) / max(1, counts[:, 0].sum()) if len(counts) else np.ones(len(ALL_COUNTS))
+def average_text(totals: np.ndarray, words: int = 50) -> np.ndarray:
+    """The counts of `words` words of average text, from the sums of ALL_COUNTS over many texts."""
+    return words * totals / totals[0]
 
 
 @dataclass
@@ -101,16 +105,21 @@ class Forest:
     roots: np.ndarray
     depth: int
 
-    def paths(self, x: np.ndarray) -> np.ndarray:
-        """The mean path length of each row."""
-        total = np.zeros(len(x))
+    def leaves(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        """Tree by tree, the leaf that each row reaches."""
         rows = np.arange(len(x))
         for root in self.roots:
             node = np.full(len(x), root)
             for _ in range(self.depth):
                 node = self.child[node, (x[rows, self.feature[node]] >= self.cut[node]).astype(int)]
-            total += self.path[node]
-        return total / len(self.roots)
+            yield node
+
+    def paths(self, x: np.ndarray) -> np.ndarray:
+        """The mean path length of each row, in thousandths of a step."""
+        total = np.zeros(len(x))
+        for leaf in self.leaves(x):
+            total += self.path[leaf]
+        return np.rint(1000 * total / len(self.roots)).astype(np.int64)
 
 
 def mean_path(n: int) -> float:
@@ -118,77 +127,101 @@ def mean_path(n: int) -> float:
     return 0.0 if n < 2 else 1.0 if n == 2 else 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n
 
 
-def grow(x: np.ndarray, trees: int = 100, rows: int = 64, seed: int = 0) -> Forest:
-    """Fit isolation trees, each on `rows` random rows of `x`."""
-    random = np.random.default_rng(seed)
-    depth = int(np.ceil(np.log2(rows)))
-    nodes: list[list[float]] = []  # feature, cut, left, right, path
+def counts_of(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([batch.column(n) for n in ALL_COUNTS])
 
-    def add(part: np.ndarray, level: int) -> int:
-        me = len(nodes)
-        nodes.append([0, 0.0, me, me, level + mean_path(len(part))])
-        vary = np.flatnonzero(part.max(axis=0) > part.min(axis=0)) if len(part) > 1 and level < depth else []
-        if len(vary):
-            f = int(random.choice(vary))
-            cut = random.uniform(part[:, f].min(), part[:, f].max())
-            low = part[:, f] < cut
-            nodes[me][:4] = [f, cut, add(part[low], level + 1), add(part[~low], level + 1)]
-        return me
 
-    roots = [add(x[random.choice(len(x), min(rows, len(x)), replace=False)], 0) for _ in range(trees)]
-    table = np.array(nodes)
-    return Forest(table[:, 0].astype(int), table[:, 1], table[:, 2:4].astype(int), table[:, 4], np.array(roots), depth)
+def leaf_ranges(stats: DataFrame, forest: Forest, average: np.ndarray) -> DataFrame:
+    """Per leaf that rows of `stats` reach: the number of good ones, and the least (lo) and greatest (hi) value of each feature."""
+    ranges = [f"{end}{i}" for end in ("lo", "hi") for i in range(N_FEATURES)]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes = len(forest.path)
+        met, good = np.zeros(nodes, bool), np.zeros(nodes, np.int64)
+        lo, hi = np.full((N_FEATURES, nodes), np.inf), np.full((N_FEATURES, nodes), -np.inf)
+        for batch in batches:
+            x, is_good = features(counts_of(batch), average), np.array(batch.column("good"), dtype=bool)
+            for leaf in forest.leaves(x):
+                met[leaf] = True
+                good += np.bincount(leaf[is_good], minlength=nodes)
+                for i in range(N_FEATURES):
+                    np.minimum.at(lo[i], leaf, x[:, i])
+                    np.maximum.at(hi[i], leaf, x[:, i])
+        yield pa.RecordBatch.from_arrays([pa.array(c[met]) for c in (np.arange(nodes), good, *lo, *hi)], names=["leaf", "good", *ranges])
+
+    parts = stats.mapInArrow(run, ", ".join(["leaf long", "good long", *(f"{r} double" for r in ranges)]))
+    return parts.groupBy("leaf").agg(F.sum("good").alias("good"), *((F.min if r[:2] == "lo" else F.max)(r).alias(r) for r in ranges))
 
-def calibrate(good: np.ndarray, bad: np.ndarray, spare: float) -> float:
-    """The path length below which a text is rejected.
+
+def grow(stats: DataFrame, average: np.ndarray, trees: int = 100, depth: int = 6, seed: int = 0) -> Forest:
+    """Fit isolation trees on all rows of `stats`: each node with good texts is cut at random within the range of a random feature."""
+    random = np.random.default_rng(seed)
+    nodes: list[list[float]] = [[0, 0.0, i, i, 0.0] for i in range(trees)]  # feature, cut, left, right, path
+    first = 0  # of the nodes of this level
+    for level in range(depth + 1):
+        table = np.array(nodes)
+        forest = Forest(table[:, 0].astype(int), table[:, 1], table[:, 2:4].astype(int), table[:, 4], np.arange(trees), level)
+        found = sorted(leaf_ranges(stats, forest, average).filter(F.col("leaf") >= first).collect())
+        first = len(nodes)
+        for leaf, good, *ends in found:
+            nodes[leaf][4] = forest.path[leaf] = level + mean_path(good)
+            lo, hi = ends[:N_FEATURES], ends[N_FEATURES:]
+            vary = [i for i in range(N_FEATURES) if lo[i] < hi[i]]
+            if good and vary and level < depth:
+                i, left = int(random.choice(vary)), len(nodes)
+                nodes[leaf][:4] = [i, random.uniform(lo[i], hi[i]), left, left + 1]
+                nodes += [[0, 0.0, left, left, 0.0], [0, 0.0, left + 1, left + 1, 0.0]]
+    return forest
+
+
+def calibrate(paths: list[tuple[int, int, int]], spare: float) -> int:
+    """The path length below which a text is rejected, from rows of a path length and its numbers of good and bad texts.
 
     It rejects at most the share `spare` of good texts, and within that keeps
     the balance between bad texts rejected and good ones lost.
     """
-    if not len(good) or not len(bad):
-        return 0.0
-    limit = np.quantile(good, spare)
-    tries = np.r_[0.0, np.unique(bad[bad < limit]), limit]
-    gain = [(bad < t).mean() - 10 * (good < t).mean() for t in tries]
-    return float(tries[int(np.argmax(gain))])
+    length, good, bad = np.array(sorted([(0, 0, 0), *paths])).T
+    lost, caught = (np.cumsum(n) - n for n in (good, bad))  # with shorter paths
+    gain = caught / bad.sum() - 10 * lost / good.sum()
+    return int(length[np.argmax(np.where(lost <= spare * good.sum(), gain, -np.inf))])
 
 
-def judge(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, spare: float = 0.005) -> DataFrame:
+def judge(docs: DataFrame, labels: DataFrame, spare: float = 0.005) -> DataFrame:
     """One row per document: its statistics, base_failed and kept.
 
     base_failed: fewer than 50 words, or more than half of the words in repeated
     three-word runs. kept: not base_failed and not rejected by the forest, which
-    is fitted and calibrated on at most `sample_rows` labelled documents
+    is fitted and calibrated on all labelled documents that pass the plain rules
     (`labels`: doc_id, quality 1 or 0). Without good and bad labels the forest
     rejects nothing.
     """
-    stats = materialise(text_statistics(docs), new_run_dir(docs.sparkSession, "text-statistics"))
+    spark = docs.sparkSession
+    stats = materialise(text_statistics(docs), new_run_dir(spark, "text-statistics"))
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     stats = stats.withColumn("base_failed", base)
-    names = ALL_COUNTS
-    rated = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    known, place = stats.filter("NOT base_failed").join(rated, "doc_id"), F.xxhash64("doc_id")
-    # Every task sends its first rows to the driver, so those that can't be in the sample are left out before.
-    last = int(min(1.2 * sample_rows / max(known.count(), 1), 1) * 2**64) - 2**63
-    sample = np.array(
-        known.filter(place < min(last, 2**63 - 1)).orderBy(place).limit(sample_rows).select("quality", *names).collect(), dtype=np.int64).reshape(-1, len(names) + 1)
-    good = sample[:, 0] > 0
-    average = average_text(sample[good, 1:])
-    x = features(sample[:, 1:], average)
-    if good.any() and not good.all():
-        forest = grow(x)
-        paths = forest.paths(x)
-        least = calibrate(paths[good], paths[~good], spare)
-    else:
-        forest, least = None, 0.0
+    rated = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
+    known = materialise(stats.filter("NOT base_failed").join(rated, "doc_id").select("good", *ALL_COUNTS), new_run_dir(spark, "rated-statistics"))
+    totals = {r.good: np.array(r[1:], dtype=float) for r in known.groupBy("good").agg(*map(F.sum, ALL_COUNTS)).collect()}
+    forest, average, least = None, None, 0
+    if len(totals) == 2:
+        average = average_text(totals[True])
+        forest = grow(known, average)
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                paths = forest.paths(features(counts_of(batch), average))
+                yield pa.RecordBatch.from_arrays([pa.array(paths), batch.column("good")], names=["path", "good"])
+
+        # However many texts there are, their paths have few different lengths.
+        lengths = known.mapInArrow(measure, "path long, good boolean").groupBy("path").agg(F.count_if("good"), F.count_if(~F.col("good")))
+        least = calibrate(lengths.collect(), spare)
     schema = StructType([*stats.schema.fields, StructField("kept", BooleanType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = ~np.array(batch.column("base_failed"), dtype=bool)
             if forest is not None and len(kept):
-                kept &= forest.paths(features(np.column_stack([batch.column(n) for n in names]), average)) >= least
+                kept &= forest.paths(features(counts_of(batch), average)) >= least
             yield batch.append_column("kept", pa.array(kept))
 
     return stats.mapInArrow(run, schema)

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from connscrub.llm import exact_dedup, mixing, near_dedup, quality, sharding, toxicity
 from connscrub.llm.components import connected
@@ -202,6 +203,17 @@ def test_forest_rejects_junk_and_keeps_good_text(spark):
     assert len(odd) == len(texts()) and all(r.kept != r.base_failed for r in odd)
 
 
+def test_forest_learns_from_every_labelled_document(spark):
+    # Few of the many labelled texts are junk, and a part of the table may hold none of them.
+    words = "transform(sequence(1, 60), i -> concat(substr(sha2(string(100 * id + i), 256), 1, 3 + (id + i * i) % 7), {}))"
+    ids = spark.range(20_500).selectExpr("id", "row_number() OVER (ORDER BY xxhash64(id) DESC) <= 100 AS junk")
+    docs = ids.selectExpr("id AS doc_id", f"concat_ws(' ', IF(junk, {words.format(repr('###'))}, {words.format(repr(''))})) AS text", "junk")
+    labels = ids.selectExpr("id AS doc_id", "IF(junk, 0, 1) AS quality")
+    got = quality.judge(docs, labels).join(ids.withColumnRenamed("id", "doc_id"), "doc_id")
+    lost = {r.junk: r.n for r in got.groupBy("junk").agg(F.count_if(~F.col("kept")).alias("n")).collect()}
+    assert lost[True] == 100 and lost[False] <= 102
+
+
 # Toxicity
 
 def test_scores_find_held_out_toxic_text(spark):
