@@ -36,6 +36,7 @@ from connscrub.operators.profile import constant_aggs, constant_column_names, co
 from connscrub.operators.standardize import standardize
 from connscrub.operators.validate import counters_non_negative, ports_in_range
 from connscrub.functions.network import is_valid_ip
+from connscrub.functions.text import null_if_token
 from connscrub.session import new_run_dir
 
 # Outcomes in pipeline order, and the four reporting stages they roll up to.
@@ -135,32 +136,61 @@ def label_outcomes(
     winners = dedup_winners(tok, key, retypes, rules).withColumn("_first", F.lit(True))
     # Hash the full rows on (file, line) once: the join (broadcast or not) and the
     # copy-numbering window both keep that partitioning, so no other full-row
-    # exchange follows, and the typing runs in the shuffle's partitions.
-    spread = raw.repartition(*order)
-    joined = typed_and_filled(null_tokens(spread.join(winners, on=order, how="left"), rules), retypes, rules)
+    # exchange follows, and the typing runs in the shuffle's partitions. The copies
+    # are numbered before null tokens are replaced, as new columns lose the partitioning.
+    placed = raw.repartition(*order).join(winners, on=order, how="left")
     # Exact copies share (file, line); only one of them may be the first row.
-    tie = "received_at" if "received_at" in joined.columns else order[-1]
-    copy_no = F.row_number().over(Window.partitionBy(*order).orderBy(tie))
-    joined = joined.withColumn("_copy", copy_no)
+    tie = "received_at" if "received_at" in raw.columns else order[-1]
+    by = null_if_token(tie, rules.null_tokens) if text_columns(raw, [tie]) else F.col(tie)
+    copy_no = F.row_number().over(Window.partitionBy(*order).orderBy(by))
+    placed = placed.withColumn("_copy", copy_no).withColumn("_first", F.col("_first").isNotNull() & (F.col("_copy") == 1))
+    # Restore the input's column order (the join moved the order columns first).
+    return judge_rows(placed.select(*raw.columns, "_first"), key, retypes, rules), key
+
+
+def judge_rows(placed: DataFrame, key: str, retypes: dict[str, str], rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Rows typed, filled and standardised, with `key_value` and `outcome`, each judged by itself.
+
+    `_first` tells whether a row is the first of its key value.
+    """
+    typed = typed_and_filled(null_tokens(placed, rules), retypes, rules)
     src, dest = rules.ip_columns
     outcome = (
         F.when(F.col("_critical"), F.lit("critical"))
-        .when(~(F.coalesce(F.col("_first"), F.lit(False)) & (F.col("_copy") == 1)), F.lit("duplicate"))
+        .when(~F.col("_first"), F.lit("duplicate"))
         .when(~is_valid_ip(src), F.lit("source_ip"))
         .when(~is_valid_ip(dest), F.lit("dest_ip"))
-        .when(~ports_in_range(joined, rules), F.lit("port"))
-        .when(~counters_non_negative(joined, rules), F.lit("counter"))
+        .when(~ports_in_range(typed, rules), F.lit("port"))
+        .when(~counters_non_negative(typed, rules), F.lit("counter"))
         .otherwise(F.lit("kept"))
     )
     key_value = F.lit(None).cast("string") if key == FULL_ROW else F.col(key).cast("string")
-    labelled = (
-        joined.withColumn("outcome", outcome)
-        .withColumn("key_value", key_value)
-        .drop("_critical", "_first", "_copy")
-    )
-    labelled = standardize(labelled, rules)
-    # Restore the input's column order (the join moved the order columns first).
-    return labelled.select(*raw.columns, "key_value", "outcome"), key
+    labelled = typed.withColumn("key_value", key_value).withColumn("outcome", outcome).drop("_critical", "_first")
+    return standardize(labelled, rules)
+
+
+def may_repeat(tok: DataFrame, key: str, retypes: dict[str, str], rules: CleaningRules = DEFAULT_RULES) -> bool:
+    """False if no two rows with their critical fields share a key value; only hashes of the values are shuffled."""
+    if key == FULL_ROW:
+        tok = typed_and_filled(tok, retypes, rules).filter(~F.col("_critical")).drop("_critical")
+    else:
+        tok = tok.filter(~missing_critical(tok, rules))
+    hashes = tok.select(F.xxhash64(*key_columns(tok, key, rules)).alias("_hash"))
+    return not hashes.groupBy("_hash").count().filter("count > 1").isEmpty()
+
+
+def clean_again(kept: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """What another cleaning run keeps of the rows that one has kept.
+
+    Such rows have no copies, and seldom share a key value. If none do, each row
+    is judged where it lies: full rows are neither shuffled nor written.
+    """
+    tok = null_tokens(kept, rules)
+    retypes, key = plan_choices(tok, rules)
+    if may_repeat(tok, key, retypes, rules):
+        return run_cleaning(kept, rules=rules, key=key).kept
+    rows = judge_rows(kept.withColumn("_first", F.lit(True)), key, retypes, rules)
+    return rows.filter(F.col("outcome") == "kept").select(*kept.columns)
 
 
 @dataclass

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from connscrub.config import DEFAULT_RULES, NUMERIC_COLUMNS
 from connscrub.operators import coerce, profile
-from connscrub.plans.cleaning import CleaningRun, run_cleaning
-from connscrub.session import new_run_dir
+from connscrub.plans.cleaning import CleaningRun, clean_again, run_cleaning
+from connscrub.session import materialise, new_run_dir
 from connscrub.sources.csv_sink import output_size_mib, read_csv_text, write_csv
 from connscrub.sources.tables import CONN_RECORDS, read_table
 
@@ -95,17 +95,21 @@ def clean_until_stable(raw: DataFrame) -> tuple[DataFrame, int]:
     """Re-clean the surviving rows until a pass changes no cell, then drop constant columns.
 
     Each pass reads the previous one's written rows with all their columns, since
-    later passes may need a column that is constant. Returns the cleaned table
-    and the number of passes.
+    later passes may need a column that is constant. A pass that changes nothing
+    is not written. Returns the cleaned table and the number of passes.
     """
-    kept, before, passes = raw, None, 0
+    def content(rows: DataFrame) -> Row:
+        return rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first()
+
+    kept, passes = run_cleaning(raw).kept, 1
+    before = content(kept)
     while True:
-        kept = run_cleaning(kept).kept
+        again = clean_again(kept)
         passes += 1
-        now = kept.agg(F.count("*"), F.sum(F.xxhash64(*kept.columns).cast("decimal(38,0)"))).first()
+        now = content(again)
         if now == before:
             return kept.drop(*profile.constant_column_names(kept)), passes
-        before = now
+        kept, before = materialise(again, new_run_dir(raw.sparkSession, "clean-again")), now
 
 
 def clean_to_fixpoint(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -132,6 +132,20 @@ def test_cleaning_plan_shuffles_full_rows_once(spark):
     assert plan.count("Exchange hashpartitioning(file_name") <= 2
 
 
+def test_numbering_copies_needs_no_further_shuffle(spark):
+    from connscrub.plans.cleaning import label_outcomes
+    raw = spark.createDataFrame(
+        [("a", "f", 1, "10.0.0.1", "10.0.0.2", "tcp")],
+        "uid string, file_name string, line_no long, src_ip_zeek string, dest_ip_zeek string, proto string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = label_outcomes(raw)[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("Exchange hashpartitioning(file_name") == 2  # the rows, and the positions of first rows
+
+
 def test_dropped_columns_are_the_constant_ones(run):
     from connscrub.operators.profile import constant_column_names
     _, r = run

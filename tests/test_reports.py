@@ -9,7 +9,7 @@ from connscrub.config import NUMERIC_COLUMNS
 from connscrub.functions.text import strip_ws
 from connscrub.operators import coerce, missing
 from connscrub.plans import jobs, reports
-from connscrub.plans.cleaning import run_cleaning
+from connscrub.plans.cleaning import clean_again, run_cleaning
 from connscrub.sources.csv_sink import read_csv_text, write_csv
 from connscrub.sources.tables import read_table
 from tests.compare import row_multiset
@@ -114,6 +114,29 @@ def test_cleaning_until_stable_takes_one_file_of_one_protocol(spark, folder):
     assert not {"file_name", "proto"} & set(cleaned.columns)  # constant, so dropped, but only at the end
 
 
+FLOW = "uid string, file_name string, line_no long, community_id string, src_ip_zeek string, dest_ip_zeek string, proto string, service string"
+
+
+def test_a_later_pass_judges_rows_where_they_lie(spark):
+    rows = [("a", "f", 1, "x", "10.0.0.1", "10.0.0.2", "tcp", "null "), ("b", "f", 2, "x", "10.0.0.1", "10.0.0.2", "null ", "dns"),
+            ("c", "f", 3, "y", "10.0.0.1", "10.0.0.2", "tcp", "dns"), ("c", "f", 4, "y", "10.0.0.1", "10.0.0.2", "tcp", "dns")]
+    kept = run_cleaning(spark.createDataFrame(rows, FLOW)).kept
+    again = clean_again(kept)
+    assert "Exchange" not in again._jdf.queryExecution().executedPlan().toString()
+    assert row_multiset(again.collect()) == row_multiset(run_cleaning(kept).kept.select(*again.columns).collect())
+    assert sorted((r.line_no, r.service) for r in again.collect()) == [(1, "unknown"), (3, "dns")]
+    cleaned, passes = reports.clean_until_stable(spark.createDataFrame(rows, FLOW))
+    assert passes == 3 and sorted(r.service for r in cleaned.collect()) == ["dns", "unknown"]
+
+
+def test_a_later_pass_drops_repeats_of_a_key_that_has_become_usable(spark):
+    # The row without uid makes the first pass compare flow hashes; it is dropped for its address.
+    rows = [("a", "f", 1, "x", "10.0.0.1", "10.0.0.2", "tcp", "dns"), ("a", "f", 2, "y", "10.0.0.1", "10.0.0.2", "tcp", "dns"),
+            (None, "f", 3, "z", "nowhere", "10.0.0.2", "tcp", "dns"), ("b", "f", 4, "w", "10.0.0.1", "10.0.0.2", "tcp", "dns")]
+    cleaned, passes = reports.clean_until_stable(spark.createDataFrame(rows, FLOW))
+    assert passes == 3 and sorted(r.line_no for r in cleaned.collect()) == [1, 4]
+
+
 def test_reports_read_only_the_columns_they_need(spark, folder):
     plan = jobs.file_quality(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "history" not in plan and "label_technique" not in plan
